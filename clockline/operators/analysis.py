@@ -170,7 +170,7 @@ def _solve_normal_equations(batches):
             keys = ["1", "w", "m", "s"]
 
             def sxx(i, j):
-                a, b = sorted((keys[i], keys[j]))
+                a, b = keys[min(i, j)], keys[max(i, j)]
                 return float(row[f"s_{a}{b}"])
 
             xtx = np.array([[sxx(i, j) for j in range(4)] for i in range(4)])
