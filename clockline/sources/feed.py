@@ -34,7 +34,7 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     Line numbers are computed per file after the scan; a file is read by one
     task (the text source does not split the files it numbers).
     """
-    raw = spark.read.option("wholetext", "true").text(path).select(
+    raw = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
         F.input_file_name().alias("source_file"), F.split("value", r"\r?\n").alias("lines")
     )
     numbered = raw.select("source_file", F.size("lines").alias("n"), F.posexplode("lines").alias("pos", "line"))
