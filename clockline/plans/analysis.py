@@ -128,6 +128,21 @@ def bucket_summary_by_team(spark: SparkSession, tables: str) -> DataFrame:
     return summary.select("team_id", *sm.SUMMARY_COLUMNS)
 
 
+
+
+def bucket_summary_by_game_state(spark: SparkSession, tables: str) -> DataFrame:
+    """The bucket comparison split by the shooting side's margin at the shot: leading, tied or trailing.
+
+    A team that leads late may play the clock differently from one that trails;
+    splitting by game state separates that from the clock window itself.
+    """
+    m = F.col("margin_at_fga")
+    state = F.when(m > 0, F.lit("leading")).when(m == 0, F.lit("tied")).otherwise(F.lit("trailing"))
+    labelled = _labelled(spark, tables).withColumn("game_state", state)
+    summary = sm.swing_summary(labelled, by=["game_state"], median="exact")
+    return summary.select("game_state", *sm.SUMMARY_COLUMNS)
+
+
 def bucket_summary_by_period(spark: SparkSession, tables: str) -> DataFrame:
     """The bucket comparison for each period."""
     return _by(spark, tables, "period")
