@@ -24,9 +24,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strip_blanks(c, chars: str = r"\s") -> Column:
-    """Remove leading and trailing white space (by default any Unicode-free \\s)."""
-    return F.regexp_replace(_col(c), rf"^[{chars}]+|[{chars}]+$", "")
+# White space as Java's regex \s defines it: space, tab, newline, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def strip_blanks(c, chars: str = WHITE_SPACE) -> Column:
+    """Remove leading and trailing characters of `chars` (by default white space)."""
+    return F.btrim(_col(c), F.lit(chars))
 
 
 def lenient_double(c) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clockline.operators.outcomes import bucket_expr, margin_swing, store_shot_attempts
+from clockline.operators.ordering import ordered_small
 from clockline.params import DEFAULT_PARAMS, LateClockParams
 from clockline.schemas import LATE_BUCKET, WINDOW_BUCKET
 from clockline.operators.summaries import APPROX_ACCURACY, SWING
@@ -70,8 +71,7 @@ def threshold_sweep(
             F.avg(SWING).alias("mean_net_margin_delta"),
             F.stddev_pop(SWING).alias("std_net_margin_delta"),
         )
-        .orderBy("window_low", "window_high", "min_late", "shot_bucket")
-    )
+    ).transform(lambda d: ordered_small(d, "window_low", "window_high", "min_late", "shot_bucket"))
 
 
 def heave_counts(events: DataFrame, params: LateClockParams = DEFAULT_PARAMS) -> DataFrame:
@@ -85,8 +85,7 @@ def heave_counts(events: DataFrame, params: LateClockParams = DEFAULT_PARAMS) ->
             F.count_if(d.isNull() | (d <= params.heave_ft)).alias("n_kept"),
             F.count_if(d.isNull()).alias("n_null_distance"),
         )
-        .orderBy("Season")
-    )
+    ).transform(lambda d: ordered_small(d, "Season"))
 
 
 def shot_clock_histogram(labelled: DataFrame) -> DataFrame:
@@ -94,8 +93,7 @@ def shot_clock_histogram(labelled: DataFrame) -> DataFrame:
     return (
         labelled.groupBy(F.floor("seconds_remaining").cast("long").alias("second"))
         .agg(F.count(F.lit(1)).alias("shots"), F.avg(SWING).alias("mean_net_margin_delta"))
-        .orderBy("second")
-    )
+    ).transform(lambda d: ordered_small(d, "second"))
 
 
 def swing_distribution(labelled: DataFrame) -> DataFrame:
@@ -103,9 +101,8 @@ def swing_distribution(labelled: DataFrame) -> DataFrame:
     counts = labelled.groupBy("shot_bucket", SWING).agg(F.count(F.lit(1)).alias("shots"))
     # The window runs over the aggregated (bucket, value) rows, a handful per bucket.
     bucket = Window.partitionBy("shot_bucket")
-    return counts.withColumn("share", F.col("shots") / F.sum("shots").over(bucket)).orderBy(
-        "shot_bucket", SWING
-    )
+    shares = counts.withColumn("share", F.col("shots") / F.sum("shots").over(bucket))
+    return ordered_small(shares, "shot_bucket", SWING)
 
 
 def bucket_mean_difference(labelled: DataFrame) -> DataFrame:
@@ -145,8 +142,7 @@ def approx_swing_quantiles(labelled: DataFrame) -> DataFrame:
         labelled.groupBy("shot_bucket")
         .agg(q.alias("q"))
         .select("shot_bucket", *[F.col("q")[i].cast("double").alias(k) for i, k in enumerate(QUANTILES)])
-        .orderBy("shot_bucket")
-    )
+    ).transform(lambda d: ordered_small(d, "shot_bucket"))
 
 
 def approx_distinct_games(events: DataFrame, relative_error: float = 0.01) -> DataFrame:
@@ -154,8 +150,7 @@ def approx_distinct_games(events: DataFrame, relative_error: float = 0.01) -> Da
     return (
         events.groupBy("Season")
         .agg(F.round(F.approx_count_distinct("game_id", relative_error)).cast("long").alias("approx_games"))
-        .orderBy("Season")
-    )
+    ).transform(lambda d: ordered_small(d, "Season"))
 
 
 REGRESSION_TERMS = ["intercept", WINDOW_BUCKET, "margin_at_fga", "seconds_remaining"]

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clockline.operators.ordering import ordered_small
 from clockline.functions import padded_game_id, season_label
 from clockline.params import DEFAULT_SEASONS, SeasonRange
 
@@ -75,7 +76,7 @@ def fetchable_games(pending: DataFrame, raw: DataFrame) -> DataFrame:
 def empty_seasons(spark: SparkSession, catalog: DataFrame, seasons: SeasonRange = DEFAULT_SEASONS) -> DataFrame:
     """Configured playoff years with no catalog game."""
     years = spark.range(seasons.first, seasons.last + 1).select(F.col("id").alias("playoff_year"))
-    return years.join(catalog.select("playoff_year"), "playoff_year", "left_anti").orderBy("playoff_year")
+    return ordered_small(years.join(catalog.select("playoff_year"), "playoff_year", "left_anti"), "playoff_year")
 
 
 def capped_batch(games: DataFrame, max_games: int | None = 12) -> DataFrame:

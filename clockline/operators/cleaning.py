@@ -89,8 +89,10 @@ def forward_fill_scores(events: DataFrame) -> DataFrame:
 
 def clean_feed(raw: DataFrame) -> DataFrame:
     """Event table from the raw feed: normalized fields, clock seconds and filled scores."""
-    events = with_clock_seconds(normalize_feed(raw))
-    return forward_fill_scores(events).select(*EVENT_COLUMNS)
+    # The clock is parsed after the fill's shuffle, where the work spreads over
+    # every shuffle partition; the fill itself does not need it.
+    filled = forward_fill_scores(normalize_feed(raw))
+    return with_clock_seconds(filled).select(*EVENT_COLUMNS)
 
 
 def ordered_events(events: DataFrame) -> DataFrame:

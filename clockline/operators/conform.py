@@ -56,14 +56,14 @@ def conform_schema(df: DataFrame) -> DataFrame:
         columns = ["_older_game_key" if c == "Game_ID" else c for c in columns]
         df = df.toDF(*columns)
     id_source = _exact(columns, "game_id") or "Game_ID"
-    out = []
+    exprs = []
     for field in EVENT_SCHEMA.fields:
         source = id_source if field.name == "game_id" else _exact(columns, field.name)
-        if source is None:
-            out.append(F.lit(None).cast(field.dataType).alias(field.name))
-        else:
-            out.append(df[source].cast(field.dataType).alias(field.name))
-    return df.select(*out)
+        kind = field.dataType.simpleString()
+        value = "NULL" if source is None else f"`{source}`"
+        exprs.append(f"CAST({value} AS {kind}) AS `{field.name}`")
+    # One projection built from SQL text: a single call, whatever the number of columns.
+    return df.selectExpr(*exprs)
 
 
 def union_shards(current: DataFrame, older: DataFrame) -> DataFrame:

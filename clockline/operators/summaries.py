@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clockline.operators.ordering import ordered_small
 from clockline.params import DEFAULT_PARAMS, LateClockParams
 from clockline.schemas import LATE_BUCKET, SUMMARY_COLUMNS, WINDOW_BUCKET
 
@@ -40,8 +41,7 @@ def swing_summary(labelled: DataFrame, by: list[str] | None = None, median: str
             F.stddev_pop(SWING).alias("std_net_margin_delta"),
             _median(median).cast("double").alias("median_net_margin_delta"),
         )
-        .orderBy(*keys)
-    )
+    ).transform(lambda d: ordered_small(d, *keys))
 
 
 def bucket_summary(labelled: DataFrame) -> DataFrame:

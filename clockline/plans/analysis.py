@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clockline.operators.ordering import ordered_small
 from clockline.operators import analysis as an
 from clockline.operators import outcomes as oc
 from clockline.operators import summaries as sm
@@ -243,8 +244,7 @@ def season_game_counts(spark: SparkSession, tables: str) -> DataFrame:
             F.count(F.lit(1)).alias("n_rows"),
             F.count_if(F.col("is_field_goal") == 1).alias("n_field_goals"),
         )
-        .orderBy("Season")
-    )
+    ).transform(lambda d: ordered_small(d, "Season"))
 
 
 def manifest_reconciliation(spark: SparkSession, tables: str) -> DataFrame:

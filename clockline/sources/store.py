@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clockline.operators.ordering import ordered_small
 from clockline.operators.conform import conform_schema
 from clockline.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
@@ -267,8 +268,7 @@ def schema_drift_report(health: DataFrame) -> DataFrame:
         health.where("readable")
         .groupBy("id_column", "score_type", "has_shot_distance")
         .agg(F.count(F.lit(1)).alias("files"), F.sum("rows").cast("long").alias("rows"))
-        .orderBy("id_column", "score_type", "has_shot_distance")
-    )
+    ).transform(lambda d: ordered_small(d, "id_column", "score_type", "has_shot_distance"))
 
 
 def store_keys(health: DataFrame, readable_only: bool = False) -> DataFrame:
