@@ -1,0 +1,92 @@
+"""Running scans over ordered groups that stay balanced when one group is huge.
+
+A window partitioned by the group key sends a whole group to one task. That is
+right for groups of ordinary size (a game period holds a few hundred actions)
+and is the fast path here. When a group is larger than `max_group_rows`, the
+rows are range-partitioned on (group, order) into contiguous blocks, so a hot
+group is split over many tasks; each block is scanned on its own, and a small
+table with one row per (block, group) segment supplies what earlier blocks of
+the same group contribute (the last known value, or the rows before). The
+block-tagged rows are checkpointed (to the session's checkpoint directory) so
+the rows and the segment table agree on the blocks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+BLOCK = "_block"
+# Groups above this size are scanned in blocks.
+MAX_GROUP_ROWS = 5_000_000
+
+
+def group_sizes(df: DataFrame, group_cols: list[str]) -> tuple[int, int]:
+    """(rows in the largest group, all rows): a partial aggregate; two numbers reach the driver."""
+    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
+    row = sizes.agg(F.max("n"), F.sum("n")).collect()[0]
+    return int(row[0] or 0), int(row[1] or 0)
+
+
+def blocks_needed(df: DataFrame, group_cols: list[str], max_group_rows: int | None = None) -> int:
+    """0 when every group fits one task; else the number of blocks that keeps blocks near the limit."""
+    limit = MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
+    largest, total = group_sizes(df, group_cols)
+    if largest <= limit:
+        return 0
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, -(-total // max(limit, 1)))
+
+
+def with_blocks(df: DataFrame, group_cols: list[str], order: list[Column], blocks: int) -> DataFrame:
+    """Range-partition rows on (group, order) into `blocks` contiguous blocks and tag each row."""
+    ranged = df.repartitionByRange(blocks, *[F.col(c).asc_nulls_last() for c in group_cols], *order)
+    return ranged.withColumn(BLOCK, F.spark_partition_id())
+
+
+def blocked_last_known(
+    df: DataFrame, group_cols: list[str], order: list[Column], values: dict[str, str], blocks: int
+) -> DataFrame:
+    """For each row, the last non-null value of each source column at or before it in its group.
+
+    values maps output column -> source column.
+    """
+    tagged = with_blocks(df, group_cols, order, blocks)
+    segment = [BLOCK, *group_cols]
+    local_window = Window.partitionBy(*segment).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    position = Window.partitionBy(*segment).orderBy(*order)
+    local = tagged.withColumns(
+        {f"_local_{out}": F.last(src, ignorenulls=True).over(local_window) for out, src in values.items()}
+    ).withColumn("_pos", F.row_number().over(position))
+    # Both the rows and their segment table must see the same blocks; range
+    # bounds are sampled per evaluation, so the tagged rows are checkpointed once.
+    local = local.checkpoint(eager=True)
+    # Last known value of each segment: the local fill of its final row.
+    seg_last = local.groupBy(*segment).agg(
+        *[F.max_by(f"_local_{out}", "_pos").alias(f"_seg_{out}") for out in values]
+    )
+    earlier = Window.partitionBy(*group_cols).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carries = seg_last.select(
+        *segment, *[F.last(f"_seg_{out}", ignorenulls=True).over(earlier).alias(f"_carry_{out}") for out in values]
+    )
+    joined = local.alias("l").join(
+        carries.alias("c"), [F.col(f"l.{c}").eqNullSafe(F.col(f"c.{c}")) for c in segment], "left"
+    )
+    out_cols = [F.col(f"l.{c}") for c in df.columns]
+    filled = [F.coalesce(F.col(f"l._local_{out}"), F.col(f"c._carry_{out}")).alias(out) for out in values]
+    return joined.select(*out_cols, *filled)
+
+
+def blocked_row_number(df: DataFrame, group_cols: list[str], order: list[Column], blocks: int, name: str) -> DataFrame:
+    """Row number of each row within its group, in the given order, computed in blocks."""
+    tagged = with_blocks(df, group_cols, order, blocks)
+    segment = [BLOCK, *group_cols]
+    local = tagged.withColumn("_local_rn", F.row_number().over(Window.partitionBy(*segment).orderBy(*order)))
+    local = local.checkpoint(eager=True)
+    sizes = local.groupBy(*segment).agg(F.count(F.lit(1)).alias("_seg_rows"))
+    earlier = Window.partitionBy(*group_cols).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*segment, F.coalesce(F.sum("_seg_rows").over(earlier), F.lit(0)).alias("_offset"))
+    joined = local.alias("l").join(
+        offsets.alias("o"), [F.col(f"l.{c}").eqNullSafe(F.col(f"o.{c}")) for c in segment], "left"
+    )
+    return joined.select(*[F.col(f"l.{c}") for c in df.columns], (F.col("l._local_rn") + F.col("o._offset")).cast("long").alias(name))

@@ -9,7 +9,7 @@ move the score.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clockline.params import DEFAULT_PARAMS, LateClockParams
@@ -62,14 +62,12 @@ def period_end_scores(events: DataFrame, params: LateClockParams = DEFAULT_PARAM
 def attach_period_end(events: DataFrame, params: LateClockParams = DEFAULT_PARAMS) -> DataFrame:
     """Every analysed row with its period's end_home and end_away.
 
-    Computed as a whole-partition window over (game_id, period), which shuffles
-    the rows once and scans the input once, instead of aggregate plus join.
+    The period ends are a partial aggregate (one small row per period); the
+    join back is an equi-join on (game_id, period) whose right side has one row
+    per key, so adaptive execution can split the rows of a very large period
+    over several tasks.
     """
-    period = Window.partitionBy(*PERIOD_KEYS)
-    last = _last_action().over(period)
-    return keyed_periods(events, params).withColumns(
-        {"end_home": last["score_home_ff"], "end_away": last["score_away_ff"]}
-    )
+    return keyed_periods(events, params).join(period_end_scores(events, params), PERIOD_KEYS, "inner")
 
 
 def shot_predicate() -> Column:

@@ -1,0 +1,37 @@
+"""Blocked scans give the same fill and numbering as one window per group."""
+
+from pyspark.sql import functions as F
+
+from clockline.operators.cleaning import forward_fill_scores, ordered_events
+from clockline.operators.ordered_scan import blocks_needed
+
+
+def _hot_period(spark):
+    # One made-up game period far larger than the rest, with gaps, repeats and null action numbers.
+    hot = spark.range(0, 3000).select(
+        F.lit("0042400101").alias("game_id"),
+        F.lit(1).cast("long").alias("period"),
+        F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(F.col("id") % 2500).cast("long").alias("action_number"),
+        F.when(F.col("id") % 7 == 0, (F.col("id") / 7).cast("double")).alias("score_home"),
+        F.when(F.col("id") % 11 == 0, (F.col("id") / 11).cast("double")).alias("score_away"),
+        F.lit("PT00M10.00S").alias("clock"), F.lit("x").alias("action_type"), F.col("id").cast("string").alias("description"),
+    )
+    small = hot.where(F.col("action_number") < 20).withColumn("game_id", F.lit("0040900101"))
+    return hot.union(small).union(hot.where(F.col("action_number") < 5))
+
+
+def test_blocked_fill_matches_window(spark):
+    events = _hot_period(spark)
+    assert blocks_needed(events, ["game_id", "period"], max_group_rows=500) >= 8
+    window = forward_fill_scores(events, max_group_rows=10**9).collect()
+    blocked = forward_fill_scores(events, max_group_rows=500).collect()
+    key = lambda r: (r.game_id, r.description, r.action_number is None, r.score_home_ff or -1, r.score_away_ff or -1)
+    assert sorted(map(key, window)) == sorted(map(key, blocked))
+
+
+def test_blocked_numbering_matches_window(spark):
+    events = _hot_period(spark)
+    cols = ["game_id", "description", "seq"]
+    window = sorted(tuple(r) for r in ordered_events(events, max_group_rows=10**9).select(*cols).collect())
+    blocked = sorted(tuple(r) for r in ordered_events(events, max_group_rows=500).select(*cols).collect())
+    assert window == blocked
