@@ -11,4 +11,4 @@ SELECT game_id, CAST(playoff_year AS BIGINT) AS Season, CAST(actionNumber AS BIG
                                 '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
             THEN TRY_CAST(regexp_replace(scoreAway, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS score_away,
        location, description, CAST(shotDistance AS DOUBLE) AS shot_distance
-FROM raw_actions
+FROM {{:feed}} f

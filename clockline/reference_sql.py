@@ -22,6 +22,7 @@ DEFAULTS = {
     "first_year": "2010",
     "last_year": "2025",
     "store": "unified_event_store",
+    "feed": "raw_actions_table",
 }
 # Period bound that admits every overtime period.
 ALL_PERIODS = "9223372036854775807"

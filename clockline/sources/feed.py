@@ -62,7 +62,7 @@ def scan_raw_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         if isinstance(f.dataType, T.StringType):
             typed.append(src.alias(f.name))
         else:
-            typed.append(lenient_integer(src).cast(f.dataType).alias(f.name))
+            typed.append(lenient_integer(src).try_cast(f.dataType).alias(f.name))
     rows = parsed.select("source_file", "line_no", "line", F.col(f"j.{CORRUPT}").alias("_bad"), F.col("j").isNull().alias("_null"), *typed)
     malformed = F.col("_null") | F.col("_bad").isNotNull()
     missing = F.col("game_id").isNull() | F.col("playoff_year").isNull()
