@@ -17,22 +17,6 @@ from clockline.functions import clock_to_seconds
 ROW_ID = "_row_id"
 
 
-def _null_safe_group(df: DataFrame, columns: list[str]):
-    # Grouping treats nulls as equal, which is what "identical rows" means here.
-    return df.groupBy(*columns)
-
-
-def later_copies(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Rows that repeat an earlier identical row (k-1 rows of every group of k copies).
-
-    `df` must be a scan, so the position-based row id is stable on retry.
-    """
-    columns = columns or df.columns
-    numbered = df.withColumn(ROW_ID, F.monotonically_increasing_id())
-    firsts = _null_safe_group(numbered, columns).agg(F.min(ROW_ID).alias(ROW_ID))
-    return numbered.join(firsts.select(ROW_ID), ROW_ID, "left_anti").drop(ROW_ID)
-
-
 def dedupe_feed(raw: DataFrame) -> DataFrame:
     """One row per distinct raw row (all columns compared, nulls equal)."""
     return raw.distinct()

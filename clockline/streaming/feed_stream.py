@@ -5,10 +5,10 @@ late row can change the filled score and the final score of its period. The
 micro-batch handler therefore recomputes every game a batch touches from all
 of that game's rows so far:
 
-1. land the batch's rows under landing/playoff_year=/game_id=/_batch=<id>,
-   replacing that folder if the batch is replayed after a restart;
-2. read every landed row of the touched games (partition pruning on the keys
-   of this batch's games only);
+1. land the batch's rows under landing/game_id=/_batch=<id>, replacing that
+   folder if the batch is replayed after a restart;
+2. read every landed row of the touched games (partition pruning on the
+   game ids of this batch only);
 3. clean them and replace those games' folders in the event store, and in the
    derived tables (period ends, swing histograms).
 
@@ -33,7 +33,6 @@ from clockline.operators.outcomes import labelled_shots, period_end_scores
 from clockline.params import DEFAULT_PARAMS, LateClockParams
 from clockline.sources import store as st
 
-GAME_KEYS = ["playoff_year", "game_id"]
 BATCH = "_batch"
 
 
@@ -56,33 +55,26 @@ class GameTables:
 def _land(batch: DataFrame, landing: str, batch_id: int) -> None:
     (
         batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.partitionBy("playoff_year", "game_id", BATCH)
+        .write.partitionBy("game_id", BATCH)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(landing)
     )
 
 
-def _landed_rows(spark: SparkSession, landing: str, schema: T.StructType, games: list) -> DataFrame:
-    data = [f for f in schema.fields if f.name not in GAME_KEYS]
-    read_schema = T.StructType(
-        data + [T.StructField("playoff_year", T.LongType()), T.StructField("game_id", T.StringType()),
-                T.StructField(BATCH, T.LongType())]
-    )
+def _landed_rows(spark: SparkSession, landing: str, schema: T.StructType, game_ids: list[str]) -> DataFrame:
+    data = [f for f in schema.fields if f.name != "game_id"]
+    read_schema = T.StructType(data + [T.StructField("game_id", T.StringType()), T.StructField(BATCH, T.LongType())])
     landed = spark.read.schema(read_schema).option("basePath", landing).parquet(landing)
-    keys = spark.createDataFrame(games, "playoff_year long, game_id string")
-    # The game keys of one micro-batch are few; the semi join against them prunes partitions.
-    years = sorted({g[0] for g in games})
-    return landed.where(F.col("playoff_year").isin(years)).join(F.broadcast(keys), GAME_KEYS, "left_semi").select(
-        *[f.name for f in schema.fields]
-    )
+    # The game ids of one micro-batch are few; filtering the partition column prunes the folders read.
+    return landed.where(F.col("game_id").isin(game_ids)).select(*[f.name for f in schema.fields])
 
 
 def _write_by_game(df: DataFrame, root: str) -> None:
     (
         df.withColumnRenamed("game_id", "Game_ID")
-        .hint("rebalance", "Season", "Game_ID")
-        .write.partitionBy("Season", "Game_ID")
+        .hint("rebalance", "Game_ID")
+        .write.partitionBy("Game_ID")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(root)
@@ -100,21 +92,17 @@ def game_upsert_handler(spark: SparkSession, tables: GameTables, schema: T.Struc
     """foreachBatch handler that lands a micro-batch and rebuilds the games it touches."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(*GAME_KEYS).distinct().collect()
+        # A game's fill and period ends span all its rows (whatever their
+        # playoff year), so the unit of recomputation is the game id.
+        touched = [r[0] for r in batch.select("game_id").distinct().collect()]
         if not touched:
             return
         _land(batch, tables.landing, batch_id)
-        rows = _landed_rows(spark, tables.landing, schema, [tuple(r) for r in touched])
+        rows = _landed_rows(spark, tables.landing, schema, touched)
         st.write_event_store(clean_feed(rows), tables.events)
-        games = st.read_event_store(spark, tables.events).join(
-            F.broadcast(spark.createDataFrame([(r[0], r[1]) for r in touched], "Season long, game_id string")),
-            ["Season", "game_id"],
-            "left_semi",
-        )
+        games = st.read_event_store(spark, tables.events).where(F.col("game_id").isin(touched))
         if tables.period_ends:
-            ends = period_end_scores(games, tables.params)
-            ends = ends.join(games.select("game_id", "Season").distinct(), "game_id")
-            _write_by_game(ends.select("Season", "game_id", "period", "end_home", "end_away"), tables.period_ends)
+            _write_by_game(period_end_scores(games, tables.params), tables.period_ends)
         if tables.swing_histogram:
             _write_by_game(swing_histogram(labelled_shots(games, tables.params)), tables.swing_histogram)
 
@@ -133,13 +121,13 @@ def start_game_upserts(stream: DataFrame, tables: GameTables, checkpoint: str, s
 
 
 def read_period_ends(spark: SparkSession, root: str) -> DataFrame:
-    schema = "period long, end_home double, end_away double, Season long, Game_ID string"
+    schema = "period long, end_home double, end_away double, Game_ID string"
     df = spark.read.schema(schema).option("basePath", root).parquet(root)
     return df.select(F.col("Game_ID").alias("game_id"), "period", "end_home", "end_away")
 
 
 def read_swing_histogram(spark: SparkSession, root: str) -> DataFrame:
-    schema = "shot_bucket string, net_pts_rest_of_quarter double, shots long, Season long, Game_ID string"
+    schema = "Season long, shot_bucket string, net_pts_rest_of_quarter double, shots long, Game_ID string"
     return spark.read.schema(schema).option("basePath", root).parquet(root).withColumnRenamed("Game_ID", "game_id")
 
 
