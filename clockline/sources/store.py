@@ -136,55 +136,120 @@ def list_store_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _probe_files(batches):
+def _inspect(pf) -> dict:
+    """Readability and schema variant of an opened Parquet file."""
     import pyarrow as pa
+
+    if pf.metadata.num_row_groups < 1:
+        raise ValueError("no row group")
+    schema = pf.schema_arrow
+    pf.read_row_group(0, columns=[schema.names[0]])
+    names = schema.names
+    score = schema.field("score_home").type if "score_home" in names else None
+    if score is None:
+        score_type = None
+    elif pa.types.is_floating(score):
+        score_type = "DOUBLE"
+    elif pa.types.is_integer(score):
+        score_type = "BIGINT"
+    else:
+        score_type = str(score).upper()
+    return {
+        "readable": True,
+        "id_column": "game_id" if "game_id" in names else ("Game_ID" if "Game_ID" in names else None),
+        "score_type": score_type,
+        "has_shot_distance": "shot_distance" in names,
+        "has_season": "Season" in names,
+        "rows": int(pf.metadata.num_rows),
+    }
+
+
+def _unreadable(uri: str) -> dict:
+    return {"uri": uri, "readable": False, "id_column": None, "score_type": None,
+            "has_shot_distance": None, "has_season": None, "rows": None}
+
+
+def _arrow_uri(uri: str) -> str:
+    # Hadoop spellings of local and object-store URIs, as pyarrow names them.
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        return "file://" + uri[len("file:"):]
+    if uri.startswith("s3a://") or uri.startswith("s3n://"):
+        return "s3://" + uri.split("://", 1)[1]
+    return uri
+
+
+def _probe_by_footer(batches):
+    """Open each file where it lies and read only its footer and first column chunk."""
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+
+    for pdf in batches:
+        out = []
+        for uri in pdf["uri"]:
+            row = _unreadable(uri)
+            try:
+                fs, path = pafs.FileSystem.from_uri(_arrow_uri(uri))
+                with fs.open_input_file(path) as f:
+                    row.update(_inspect(pq.ParquetFile(f)))
+            except Exception:
+                pass
+            out.append(row)
+        yield pd.DataFrame(out, columns=[f.name for f in PROBE_SCHEMA.fields])
+
+
+def _probe_by_content(batches):
+    """Probe files from their bytes, as delivered by the binary-file source."""
     import pyarrow.parquet as pq
 
     for pdf in batches:
         out = []
         for uri, content in zip(pdf["uri"], pdf["content"]):
-            row = {"uri": uri, "readable": False, "id_column": None, "score_type": None,
-                   "has_shot_distance": None, "has_season": None, "rows": None}
+            row = _unreadable(uri)
             try:
-                pf = pq.ParquetFile(io.BytesIO(content))
-                if pf.metadata.num_row_groups < 1:
-                    raise ValueError("no row group")
-                schema = pf.schema_arrow
-                pf.read_row_group(0, columns=[schema.names[0]])
-                names = schema.names
-                score = schema.field("score_home").type if "score_home" in names else None
-                row.update(
-                    readable=True,
-                    id_column="game_id" if "game_id" in names else ("Game_ID" if "Game_ID" in names else None),
-                    score_type=None if score is None else ("DOUBLE" if pa.types.is_floating(score) else
-                                                           "BIGINT" if pa.types.is_integer(score) else str(score).upper()),
-                    has_shot_distance="shot_distance" in names,
-                    has_season="Season" in names,
-                    rows=int(pf.metadata.num_rows),
-                )
+                row.update(_inspect(pq.ParquetFile(io.BytesIO(content))))
             except Exception:
                 pass
             out.append(row)
         yield pd.DataFrame(out, columns=[f.name for f in PROBE_SCHEMA.fields])
 
 
-def shard_health(spark: SparkSession, root: str) -> DataFrame:
+def _footer_probe_possible(uri: str) -> bool:
+    try:
+        import pyarrow.fs as pafs
+
+        pafs.FileSystem.from_uri(_arrow_uri(uri))
+        return True
+    except Exception:
+        return False
+
+
+def shard_health(spark: SparkSession, root: str, probe: str = "auto") -> DataFrame:
     """One row per store file: path, Season, game_id, readable, and its schema variant.
 
     A file is readable when it opens as Parquet, has a row group and the first
-    column of that group decodes. The probe runs on the executors over the
-    file bytes; zero-byte files, which a binary-file scan omits, count as unreadable.
+    column of that group decodes. The probe runs on the executors. By default
+    each file is opened where it lies and only its footer and first column
+    chunk are read; for storage that pyarrow cannot open (probe="content"),
+    files are probed from the bytes of Spark's binary-file source, where
+    zero-byte files, which that source omits, count as unreadable.
     """
     files = list_store_files(spark, root)
-    contents = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(F.col("path").alias("uri"), "content")
-    )
-    probed = contents.mapInPandas(_probe_files, PROBE_SCHEMA)
     key = _path_column(F.col("uri"))
+    if probe == "auto":
+        sample = files.select("uri").first()
+        probe = "footer" if sample is None or _footer_probe_possible(sample["uri"]) else "content"
+    if probe == "footer":
+        spread = max(spark.sparkContext.defaultParallelism, 1)
+        probed = files.select("uri").repartition(spread, "uri").mapInPandas(_probe_by_footer, PROBE_SCHEMA)
+    else:
+        contents = (
+            spark.read.format("binaryFile")
+            .option("pathGlobFilter", "*.parquet")
+            .option("recursiveFileLookup", "true")
+            .load(root)
+            .select(F.col("path").alias("uri"), "content")
+        )
+        probed = contents.mapInPandas(_probe_by_content, PROBE_SCHEMA)
     probed = probed.withColumn("_k", key).drop("uri")
     return (
         files.withColumn("_k", key)
