@@ -43,3 +43,14 @@ def test_full_refresh_is_repeatable_and_replaces(spark, data_dir, scratch):
         (F.col("game_id") == game.game_id) & (F.col("playoff_year") == game.playoff_year)).count()
     if listed:
         assert stored == fed
+
+
+def test_resumed_ingest_equals_uninterrupted_run(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "sf0.001")
+    whole, resumed = os.path.join(scratch, "whole"), os.path.join(scratch, "resumed")
+    total = ingest.incremental_ingest(spark, tables, whole, os.path.join(scratch, "m1")).collect()[0].games_written
+    first = ingest.incremental_ingest(spark, tables, resumed, os.path.join(scratch, "m2"), max_games=2).collect()[0]
+    rest = ingest.incremental_ingest(spark, tables, resumed, os.path.join(scratch, "m2")).collect()[0]
+    assert first.games_written == min(2, total) and rest.games_written == total - first.games_written
+    rows = lambda root: sorted(map(repr, st.read_event_store(spark, root).collect()))
+    assert rows(whole) == rows(resumed)

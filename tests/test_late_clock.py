@@ -145,3 +145,15 @@ def test_swapping_sides_changes_nothing(spark, golden):
     )
     assert bucket_summary_exact(labelled_shots(golden)).collect() == bucket_summary_exact(labelled_shots(swapped)).collect()
     assert bucket_summary_exact(labelled_shots(golden.repartition(7))).collect() == bucket_summary_exact(labelled_shots(golden)).collect()
+
+
+def test_conform_prefers_game_id_and_union_keeps_keys_apart(spark, golden):
+    both = golden.withColumn("Game_ID_copy", F.lit("other")).withColumnRenamed("Game_ID_copy", "Game_ID")
+    conformed = conform_schema(both)
+    assert {r.game_id for r in conformed.select("game_id").distinct().collect()} == {A[0], B[0]}
+    from clockline.operators.conform import union_shards
+
+    older = golden.withColumnRenamed("game_id", "Game_ID").drop("shot_distance")
+    stacked = union_shards(golden, older).toDF(*[f"c{i}" for i in range(20)])
+    rows = stacked.select("c0", "c19").distinct().collect()
+    assert all((r.c0 is None) != (r.c19 is None) for r in rows)
