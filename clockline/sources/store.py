@@ -112,19 +112,24 @@ def _path_column(c) -> F.Column:
     return F.regexp_replace(c, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
 
 
-def list_store_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every '*.parquet' file under root, zero-byte files included: (uri, path, Season, game_id).
-
-    path is relative to root; Season and game_id come from the folder names.
-    Leftover '.partial' files and Spark's hidden staging folders are ignored.
-    """
-    listing = (
+def _store_file_uris(spark: SparkSession, root: str) -> list[str]:
+    # The file index Spark builds for any scan of root: URIs only, zero-byte files included.
+    return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", "true")
         .load(root)
         .inputFiles()
     )
+
+
+def list_store_files(spark: SparkSession, root: str, uris: list[str] | None = None) -> DataFrame:
+    """Every '*.parquet' file under root, zero-byte files included: (uri, path, Season, game_id).
+
+    path is relative to root; Season and game_id come from the folder names.
+    Leftover '.partial' files and Spark's hidden staging folders are ignored.
+    """
+    listing = _store_file_uris(spark, root) if uris is None else uris
     base = _path_only(root).rstrip("/") + "/"
     files = spark.createDataFrame([(u,) for u in listing], "uri string")
     local = _path_column(F.col("uri"))
@@ -136,6 +141,10 @@ def list_store_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Files opened by one probe task (opening is bound by storage latency, not CPU).
+FILES_PER_PROBE_TASK = 500
+
+
 def _inspect(pf) -> dict:
     """Readability and schema variant of an opened Parquet file."""
     import pyarrow as pa
@@ -233,13 +242,13 @@ def shard_health(spark: SparkSession, root: str, probe: str = "auto") -> DataFra
     files are probed from the bytes of Spark's binary-file source, where
     zero-byte files, which that source omits, count as unreadable.
     """
-    files = list_store_files(spark, root)
+    uris = _store_file_uris(spark, root)
+    files = list_store_files(spark, root, uris)
     key = _path_column(F.col("uri"))
     if probe == "auto":
-        sample = files.select("uri").first()
-        probe = "footer" if sample is None or _footer_probe_possible(sample["uri"]) else "content"
+        probe = "footer" if not uris or _footer_probe_possible(uris[0]) else "content"
     if probe == "footer":
-        spread = max(spark.sparkContext.defaultParallelism, 1)
+        spread = max(spark.sparkContext.defaultParallelism, len(uris) // FILES_PER_PROBE_TASK, 1)
         probed = files.select("uri").repartition(spread, "uri").mapInPandas(_probe_by_footer, PROBE_SCHEMA)
     else:
         contents = (

@@ -99,12 +99,17 @@ def game_upsert_handler(spark: SparkSession, tables: GameTables, schema: T.Struc
             return
         _land(batch, tables.landing, batch_id)
         rows = _landed_rows(spark, tables.landing, schema, touched)
-        st.write_event_store(clean_feed(rows), tables.events)
-        games = st.read_event_store(spark, tables.events).where(F.col("game_id").isin(touched))
-        if tables.period_ends:
-            _write_by_game(period_end_scores(games, tables.params), tables.period_ends)
-        if tables.swing_histogram:
-            _write_by_game(swing_histogram(labelled_shots(games, tables.params)), tables.swing_histogram)
+        # The touched games' cleaned rows feed three writes; kept for this batch only
+        # (lost blocks are recomputed from the landed rows).
+        games = clean_feed(rows).persist()
+        try:
+            st.write_event_store(games, tables.events)
+            if tables.period_ends:
+                _write_by_game(period_end_scores(games, tables.params), tables.period_ends)
+            if tables.swing_histogram:
+                _write_by_game(swing_histogram(labelled_shots(games, tables.params)), tables.swing_histogram)
+        finally:
+            games.unpersist()
 
     return handle
 
