@@ -68,9 +68,18 @@ def feed_keys(raw: DataFrame) -> DataFrame:
     return raw.select(F.col("playoff_year").cast("long").alias("playoff_year"), "game_id")
 
 
+def fed_games(raw: DataFrame) -> DataFrame:
+    """Distinct (playoff_year, game_id) with feed rows, combined map-side.
+
+    Reducing the feed to one row per game before any join keeps a game with a
+    huge share of the feed from landing whole in one task.
+    """
+    return feed_keys(raw).distinct()
+
+
 def fetchable_games(pending: DataFrame, raw: DataFrame) -> DataFrame:
     """Pending games that have feed rows; games without feed drop out without failing."""
-    return pending.join(feed_keys(raw), GAME_KEYS, "left_semi")
+    return pending.join(fed_games(raw), GAME_KEYS, "left_semi")
 
 
 def empty_seasons(spark: SparkSession, catalog: DataFrame, seasons: SeasonRange = DEFAULT_SEASONS) -> DataFrame:
