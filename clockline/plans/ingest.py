@@ -192,3 +192,20 @@ def ingest_json_feed(
         return st.read_event_store(spark, store_root)
     except AnalysisException:
         return spark.createDataFrame([], st.EVENT_SCHEMA)
+
+
+def ingest_json_files(
+    spark: SparkSession, feed_path: str, store_root: str, quarantine: str, manifest_root: str | None = None
+) -> DataFrame:
+    """Ingest a folder of JSON-lines feed files: parse, quarantine bad lines, clean and store.
+
+    Returns the per-game raw row counts of what was written (also appended to
+    the manifest when manifest_root is given).
+    """
+    accepted, rejected = fd.scan_raw_feed(fd.read_feed_lines(spark, feed_path))
+    fd.write_quarantine(rejected, quarantine)
+    st.write_event_store(clean_feed(accepted), store_root)
+    counts = fd.manifest_counts(accepted)
+    if manifest_root:
+        fd.write_manifest(counts, manifest_root)
+    return counts

@@ -8,6 +8,8 @@ their file, line number and text.
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,11 +33,17 @@ def _json_schema() -> T.StructType:
 def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Feed files of JSON lines as (source_file, line_no, line), numbering lines within each file.
 
-    Line numbers are computed per file after the scan; a file is read by one
-    task (the text source does not split the files it numbers).
+    source_file is the file's path relative to `path` (such as
+    feed/2018/0041700001.jsonl). Line numbers are computed per file; a file is
+    read whole by one task (feed files hold one game each).
     """
-    raw = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
-        F.input_file_name().alias("source_file"), F.split("value", r"\r?\n").alias("lines")
+    local = F.regexp_replace(F.input_file_name(), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    base = F.lit(urlparse(path).path.rstrip("/") + "/" if "://" in path or path.startswith("file:") else path.rstrip("/") + "/")
+    relative = F.when(F.startswith(local, base), F.expr("substring(_local, length(_base) + 1)"))
+    raw = (
+        spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+        .select(local.alias("_local"), base.alias("_base"), F.split("value", r"\r?\n").alias("lines"))
+        .select(F.coalesce(relative, F.col("_local")).alias("source_file"), "lines")
     )
     numbered = raw.select("source_file", F.size("lines").alias("n"), F.posexplode("lines").alias("pos", "line"))
     # A final newline ends the last line; it does not open an empty one.

@@ -108,7 +108,8 @@ def test_read_feed_files_numbers_lines(spark, scratch):
     os.makedirs(path)
     with open(os.path.join(path, "0041700001.jsonl"), "w") as f:
         f.write('{"gameId":"0041700001","playoffYear":2018}\n\n{"gameId":"0041700001","playoffYear":2018}\n')
-    lines = fd.read_feed_lines(spark, os.path.join(scratch, "feed"))
+    lines = fd.read_feed_lines(spark, scratch)
+    assert {r.source_file for r in lines.collect()} == {"feed/2018/0041700001.jsonl"}
     assert sorted((r.line_no, r.line) for r in lines.collect()) == [
         (1, '{"gameId":"0041700001","playoffYear":2018}'), (2, ""), (3, '{"gameId":"0041700001","playoffYear":2018}')]
 
@@ -130,3 +131,21 @@ def test_listing_anomalies_first_rule(spark):
     got = sorted((r.GAME_ID or "", r.anomaly) for r in listing_anomalies(listing).collect())
     assert got == [("", "null_id"), ("0041400001", "repeated"), ("0041400001", "repeated"),
                    ("41400002", "not_playoffs"), ("41400003", "unpadded"), ("41400003", "unpadded")]
+
+
+def test_ingest_json_files(spark, scratch):
+    from clockline.plans.ingest import ingest_json_files
+
+    folder = os.path.join(scratch, "feed", "2018")
+    os.makedirs(folder)
+    # Feed lines made up for the test; the third is cut short.
+    with open(os.path.join(folder, "0041700001.jsonl"), "w") as f:
+        f.write('{"gameId":"0041700001","playoffYear":2018,"actionNumber":1,"period":1,"clock":"PT12M00.00S","scoreHome":"0","scoreAway":"0"}\n')
+        f.write('{"gameId":"0041700001","playoffYear":2018,"actionNumber":"2","period":1,"clock":"PT11M40.00S","scoreHome":"2","scoreAway":""}\n')
+        f.write('{"gameId":"0041700001","playoffYear":2018,"actionNum')
+    store, quarantine = os.path.join(scratch, "store"), os.path.join(scratch, "quarantine")
+    counts = ingest_json_files(spark, os.path.join(scratch, "feed"), store, quarantine).collect()
+    assert [(r.gameId, r.rowCount) for r in counts] == [("0041700001", 2)]
+    stored = st.read_event_store(spark, store).orderBy("action_number").collect()
+    assert [(r.action_number, r.score_home_ff, r.score_away_ff) for r in stored] == [(1, 0.0, 0.0), (2, 2.0, 0.0)]
+    assert [r.line_no for r in spark.read.parquet(quarantine).collect()] == [3]
