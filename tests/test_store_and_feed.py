@@ -43,6 +43,8 @@ def _write_file(path, table):
 
 
 def test_scan_mixed_and_damaged_files(spark, scratch):
+    # A store made up for the test: two generations of files plus an emptied
+    # file, a deliberately truncated one and a leftover partial write.
     root = os.path.join(scratch, "files")
     events = clean_feed(raw_rows(spark, GOLDEN)).toPandas()
     a = events[events.game_id == "0042400101"]
@@ -78,6 +80,7 @@ def test_scan_mixed_and_damaged_files(spark, scratch):
 
 
 def test_scan_fails_without_readable_files(spark, scratch):
+    # The only file is emptied on purpose.
     root = os.path.join(scratch, "bad")
     os.makedirs(f"{root}/Season=2010/Game_ID=0040900103")
     open(f"{root}/Season=2010/Game_ID=0040900103/part-0.parquet", "wb").close()
