@@ -34,6 +34,8 @@ from clockline.params import DEFAULT_PARAMS, LateClockParams
 from clockline.sources import store as st
 
 BATCH = "_batch"
+# Process what has arrived, then stop; pass {"processingTime": "1 minute"} to keep running.
+DRAIN = {"availableNow": True}
 
 
 def read_feed_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
@@ -114,13 +116,15 @@ def game_upsert_handler(spark: SparkSession, tables: GameTables, schema: T.Struc
     return handle
 
 
-def start_game_upserts(stream: DataFrame, tables: GameTables, checkpoint: str, schema: T.StructType) -> StreamingQuery:
-    """Run the streaming ingest until the source is drained (availableNow) and return the query."""
+def start_game_upserts(
+    stream: DataFrame, tables: GameTables, checkpoint: str, schema: T.StructType, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start the streaming ingest (by default until the source is drained) and return the query."""
     handler = game_upsert_handler(stream.sparkSession, tables, schema)
     return (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DRAIN))
         .start()
     )
 
@@ -157,7 +161,9 @@ def summary_from_histogram(hist: DataFrame) -> DataFrame:
     ).orderBy("shot_bucket")
 
 
-def start_rows_per_game(stream: DataFrame, changelog: str, checkpoint: str) -> StreamingQuery:
+def start_rows_per_game(
+    stream: DataFrame, changelog: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Running raw-row count per game in Spark's state store; each batch appends changed counts.
 
     The changelog is written per batch id (a replayed batch replaces its own
@@ -180,7 +186,7 @@ def start_rows_per_game(stream: DataFrame, changelog: str, checkpoint: str) -> S
         counts.writeStream.outputMode("update")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DRAIN))
         .start()
     )
 
@@ -219,7 +225,12 @@ def _route_late(late_after_seconds: float):
 
 
 def start_late_row_router(
-    stream: DataFrame, late_table: str, on_time_table: str, checkpoint: str, hours: float = 6.0
+    stream: DataFrame,
+    late_table: str,
+    on_time_table: str,
+    checkpoint: str,
+    hours: float = 6.0,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Split arriving rows into late rows (more than `hours` after their game's first row) and on-time rows.
 
@@ -251,7 +262,7 @@ def start_late_row_router(
         routed.writeStream.outputMode("append")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DRAIN))
         .start()
     )
 
