@@ -40,7 +40,7 @@ def threshold_sweep(
     """
     params = DEFAULT_PARAMS
     upper = max(list(window_highs) + list(window_lows))
-    narrowing = (F.col("seconds_remaining") >= 0) & (F.col("seconds_remaining") <= upper)
+    narrowing = F.expr(f"seconds_remaining >= 0 AND seconds_remaining <= {float(upper)!r}")
     shots = margin_swing(store_shot_attempts(events, params, narrowing))
     grid = F.array(
         *[
@@ -60,9 +60,7 @@ def threshold_sweep(
         "g.window_high",
         "g.min_late",
         SWING,
-        bucket_expr(F.col("g.window_low"), F.col("g.window_high"), F.col("g.min_late"), heave_ft).alias(
-            "shot_bucket"
-        ),
+        bucket_expr("g.window_low", "g.window_high", "g.min_late", heave_ft).alias("shot_bucket"),
     ).where(F.col("shot_bucket").isNotNull())
     return (
         labelled.groupBy("window_low", "window_high", "min_late", "shot_bucket")

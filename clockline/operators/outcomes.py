@@ -29,9 +29,7 @@ def regulation_filter(events: DataFrame, regulation_only: bool = True) -> DataFr
 
 def keyed_periods(events: DataFrame, params: LateClockParams = DEFAULT_PARAMS) -> DataFrame:
     """Rows of the analysed periods that belong to a known game and period."""
-    return regulation_filter(events, params.regulation_only).where(
-        F.col("game_id").isNotNull() & F.col("period").isNotNull()
-    )
+    return regulation_filter(events, params.regulation_only).where("game_id IS NOT NULL AND period IS NOT NULL")
 
 
 def _last_action() -> Column:
@@ -70,37 +68,40 @@ def attach_period_end(events: DataFrame, params: LateClockParams = DEFAULT_PARAM
     return keyed_periods(events, params).join(period_end_scores(events, params), PERIOD_KEYS, "inner")
 
 
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
 def shot_predicate() -> Column:
     """A field-goal attempt with a side, a clock and a known score."""
-    return (
-        (F.col("is_field_goal") == 1)
-        & F.col("action_type").isin(*SHOT_TYPES)
-        & F.col("location").isin(*SIDES)
-        & F.col("seconds_remaining").isNotNull()
-        & F.col("score_home_ff").isNotNull()
-        & F.col("score_away_ff").isNotNull()
+    return F.expr(
+        f"is_field_goal = 1 AND action_type IN ({_sql_list(SHOT_TYPES)}) AND location IN ({_sql_list(SIDES)})"
+        " AND seconds_remaining IS NOT NULL AND score_home_ff IS NOT NULL AND score_away_ff IS NOT NULL"
     )
 
 
 def shot_attempts(attached: DataFrame) -> DataFrame:
     """Field-goal attempts with a side, a clock, a known score and a known period end."""
-    return attached.where(
-        shot_predicate() & F.col("end_home").isNotNull() & F.col("end_away").isNotNull()
-    )
+    return attached.where(shot_predicate()).where("end_home IS NOT NULL AND end_away IS NOT NULL")
+
+
+def _sql_value(v) -> str:
+    # A threshold is a number or the SQL text of a column expression.
+    return v if isinstance(v, str) else repr(float(v))
 
 
 def bucket_expr(low, high, min_late, heave_ft, seconds="seconds_remaining", distance="shot_distance") -> Column:
     """Bucket label of a shot, or null when it is dropped (too early, negative or a heave).
 
-    Thresholds may be numbers or columns. Tested in order, so the window wins
-    where thresholds overlap.
+    Thresholds may be numbers or SQL column expressions (such as 'g.window_low').
+    Tested in order, so the window wins where thresholds overlap.
     """
-    s = F.col(seconds) if isinstance(seconds, str) else seconds
-    d = F.col(distance) if isinstance(distance, str) else distance
-    return (
-        F.when((s >= low) & (s <= high), F.lit(WINDOW_BUCKET))
-        .when((s >= min_late) & (s < low), F.lit(LATE_BUCKET))
-        .when((s >= 0) & (s < min_late) & (d.isNull() | (d <= heave_ft)), F.lit(LATE_BUCKET))
+    lo, hi, late, heave = (_sql_value(v) for v in (low, high, min_late, heave_ft))
+    s, d = seconds, distance
+    return F.expr(
+        f"CASE WHEN {s} >= {lo} AND {s} <= {hi} THEN '{WINDOW_BUCKET}'"
+        f" WHEN {s} >= {late} AND {s} < {lo} THEN '{LATE_BUCKET}'"
+        f" WHEN {s} >= 0 AND {s} < {late} AND ({d} IS NULL OR {d} <= {heave}) THEN '{LATE_BUCKET}' END"
     )
 
 
@@ -112,12 +113,12 @@ def bucket_of(params: LateClockParams = DEFAULT_PARAMS) -> Column:
 def late_clock_range(params: LateClockParams = DEFAULT_PARAMS) -> Column:
     """A superset test of every bucket, simple enough to reach the Parquet scan."""
     upper = max(params.window_high, params.window_low)
-    return (F.col("seconds_remaining") >= 0) & (F.col("seconds_remaining") <= upper)
+    return F.expr(f"seconds_remaining >= 0 AND seconds_remaining <= {float(upper)!r}")
 
 
 def shot_buckets(shots: DataFrame, params: LateClockParams = DEFAULT_PARAMS) -> DataFrame:
     """Label shots 'two_for_one_window' or 'patient_late' and drop the rest."""
-    return shots.withColumn("shot_bucket", bucket_of(params)).where(F.col("shot_bucket").isNotNull())
+    return shots.withColumn("shot_bucket", bucket_of(params)).where("shot_bucket IS NOT NULL")
 
 
 def margin_swing(shots: DataFrame) -> DataFrame:
@@ -125,15 +126,13 @@ def margin_swing(shots: DataFrame) -> DataFrame:
 
     The at-shot margin uses the shot row's own filled score.
     """
-    home = F.col("location") == "h"
-    at_shot = F.when(home, F.col("score_home_ff") - F.col("score_away_ff")).otherwise(
-        F.col("score_away_ff") - F.col("score_home_ff")
-    )
-    at_end = F.when(home, F.col("end_home") - F.col("end_away")).otherwise(
-        F.col("end_away") - F.col("end_home")
-    )
-    return shots.withColumns({"margin_at_fga": at_shot, "margin_end_of_period": at_end}).withColumn(
-        "net_pts_rest_of_quarter", F.col("margin_end_of_period") - F.col("margin_at_fga")
+    at_shot = "CASE WHEN location = 'h' THEN score_home_ff - score_away_ff ELSE score_away_ff - score_home_ff END"
+    at_end = "CASE WHEN location = 'h' THEN end_home - end_away ELSE end_away - end_home END"
+    return shots.selectExpr(
+        "*",
+        f"{at_shot} AS margin_at_fga",
+        f"{at_end} AS margin_end_of_period",
+        f"({at_end}) - ({at_shot}) AS net_pts_rest_of_quarter",
     )
 
 
@@ -147,9 +146,8 @@ def store_shot_attempts(
     """
     test = shot_predicate() if narrowing is None else shot_predicate() & narrowing
     shots = keyed_periods(events, params).where(test)
-    return shots.join(period_end_scores(events, params), PERIOD_KEYS, "inner").where(
-        F.col("end_home").isNotNull() & F.col("end_away").isNotNull()
-    )
+    ends = period_end_scores(events, params).where("end_home IS NOT NULL AND end_away IS NOT NULL")
+    return shots.join(ends, PERIOD_KEYS, "inner")
 
 
 def labelled_shots(events: DataFrame, params: LateClockParams = DEFAULT_PARAMS) -> DataFrame:
@@ -162,10 +160,8 @@ def labelled_shots(events: DataFrame, params: LateClockParams = DEFAULT_PARAMS)
     periods = keyed_periods(events, params)
     ends = period_end_scores(events, params)
     shots = shot_buckets(periods.where(shot_predicate() & late_clock_range(params)), params)
-    joined = shots.join(ends, PERIOD_KEYS, "inner").where(
-        F.col("end_home").isNotNull() & F.col("end_away").isNotNull()
-    )
-    return margin_swing(joined)
+    ends = ends.where("end_home IS NOT NULL AND end_away IS NOT NULL")
+    return margin_swing(shots.join(ends, PERIOD_KEYS, "inner"))
 
 
 LABELLED_COLUMNS = [
