@@ -21,12 +21,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
+from pyspark.errors import AnalysisException
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from clockline.operators.cleaning import clean_feed
 from clockline.operators.outcomes import labelled_shots, period_end_scores
@@ -197,70 +197,66 @@ def read_rows_per_game(spark: SparkSession, changelog: str) -> DataFrame:
     return log.groupBy("playoff_year", "game_id").agg(F.max_by("rows", BATCH).cast("long").alias("rows"))
 
 
-LATE_SCHEMA = "game_id string, actionNumber long, received_at timestamp, delay_seconds double, is_late boolean"
+def _first_arrivals(spark: SparkSession, firsts_table: str, before_batch: int) -> DataFrame:
+    """Earliest arrival per game recorded by batches before `before_batch` (replays see the same)."""
+    schema = "game_id string, first_at timestamp, _batch long"
+    try:
+        recorded = spark.read.schema(schema).option("basePath", firsts_table).parquet(firsts_table)
+    except AnalysisException:
+        return spark.createDataFrame([], "game_id string, first_at timestamp")
+    return recorded.where(F.col(BATCH) < before_batch).groupBy("game_id").agg(F.min("first_at").alias("first_at"))
 
 
-def _route_late(late_after_seconds: float):
-    def route(key, batches, state):
-        first = state.get[0] if state.exists else None
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        batch_first = pdf["received_at"].min()
-        first = batch_first if first is None else min(pd.Timestamp(first), batch_first)
-        state.update((first.to_pydatetime(),))
-        delay = (pdf["received_at"] - first).dt.total_seconds()
-        yield pd.DataFrame(
-            {
-                "game_id": pdf["game_id"],
-                "actionNumber": pdf["actionNumber"],
-                "received_at": pdf["received_at"],
-                "delay_seconds": delay.astype(float),
-                "is_late": delay > late_after_seconds,
-            }
-        )
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    (
+        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        .write.partitionBy(BATCH)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .parquet(path)
+    )
+
+
+def late_row_handler(spark: SparkSession, late_table: str, on_time_table: str, firsts_table: str, hours: float):
+    """foreachBatch handler routing rows that arrive long after their game's first row.
+
+    The earliest arrival of every game is kept in a small table (one row per
+    game and batch, keyed by batch id); each batch reads the minimum recorded
+    by earlier batches, so a replayed batch routes its rows exactly as before.
+    """
 
-    return route
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.groupBy("game_id").agg(F.min("received_at").alias("first_at"))
+        _write_batch(arrived, firsts_table, batch_id)
+        known = _first_arrivals(spark, firsts_table, batch_id)
+        first = known.unionByName(arrived).groupBy("game_id").agg(F.min("first_at").alias("_first"))
+        delay = (F.unix_micros("received_at") - F.unix_micros("_first")) / 1e6
+        routed = batch.join(first, "game_id", "inner").withColumn("delay_seconds", delay.cast("double"))
+        late = F.col("delay_seconds") > hours * 3600.0
+        _write_batch(routed.where(late).select("game_id", "actionNumber", "received_at", "delay_seconds"), late_table, batch_id)
+        _write_batch(routed.where(~late).select(*batch.columns), on_time_table, batch_id)
+
+    return handle
 
 
 def start_late_row_router(
     stream: DataFrame,
     late_table: str,
     on_time_table: str,
+    firsts_table: str,
     checkpoint: str,
     hours: float = 6.0,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Split arriving rows into late rows (more than `hours` after their game's first row) and on-time rows.
 
-    The first arrival of each game is kept in Spark's state store (one
-    timestamp per game). Rows arrive in received_at order, so the first row a
-    game shows is its earliest. Each batch writes both outputs keyed by batch id.
+    Late rows go to a side table (game_id, actionNumber, received_at,
+    delay_seconds); on-time rows are written unchanged, with every raw column.
+    Rows arrive in received_at order, so the first row a game shows is its earliest.
     """
-    routed = stream.select("game_id", "actionNumber", "received_at").groupBy("game_id").applyInPandasWithState(
-        _route_late(hours * 3600.0),
-        LATE_SCHEMA,
-        "first timestamp",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        for flag, path in ((True, late_table), (False, on_time_table)):
-            (
-                tagged.where(F.col("is_late") == flag)
-                .drop("is_late")
-                .write.partitionBy(BATCH)
-                .mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .parquet(path)
-            )
-
+    handler = late_row_handler(stream.sparkSession, late_table, on_time_table, firsts_table, hours)
     return (
-        routed.writeStream.outputMode("append")
-        .foreachBatch(handle)
+        stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DRAIN))
         .start()
