@@ -12,7 +12,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clockline.operators.outcomes import bucket_expr, margin_swing, store_shot_attempts
+from clockline.operators.outcomes import (
+    bucket_expr,
+    keyed_periods,
+    labelled_shots,
+    margin_swing,
+    shot_predicate,
+    store_shot_attempts,
+)
 from clockline.operators.ordering import ordered_small
 from clockline.params import DEFAULT_PARAMS, LateClockParams
 from clockline.schemas import LATE_BUCKET, WINDOW_BUCKET
@@ -151,6 +158,44 @@ def approx_distinct_games(events: DataFrame, relative_error: float = 0.01) -> Da
     ).transform(lambda d: ordered_small(d, "Season"))
 
 
+def second_shot_rate(events: DataFrame, params: LateClockParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per season: how often a 2-for-1 window shot is followed by another attempt of the same side.
+
+    The point of shooting early is to get the ball back for a last shot. For
+    each window shot, the side got a second shot when it has a later
+    field-goal attempt (greater action number) in the same game period. The
+    last attempt of every (game, period, side) is a partial aggregate joined
+    back on equal keys, so no pairs of shots are formed. Output: window shots,
+    those with a second shot, their share, and the mean swing with and
+    without one.
+    """
+    attempts = keyed_periods(events, params).where(shot_predicate())
+    last_own = attempts.groupBy("game_id", "period", "location").agg(F.max("action_number").alias("_last_own"))
+    window = labelled_shots(events, params).where(F.col("shot_bucket") == WINDOW_BUCKET)
+    tagged = window.join(last_own, ["game_id", "period", "location"], "left").withColumn(
+        "_second", F.coalesce(F.col("_last_own") > F.col("action_number"), F.lit(False))
+    )
+    x = F.col(SWING)
+    return (
+        tagged.groupBy("Season")
+        .agg(
+            F.count(F.lit(1)).alias("window_shots"),
+            F.count_if("_second").alias("with_second_shot"),
+            F.avg(F.when(F.col("_second"), x)).alias("mean_swing_with_second"),
+            F.avg(F.when(~F.col("_second"), x)).alias("mean_swing_without_second"),
+        )
+        .select(
+            "Season",
+            "window_shots",
+            "with_second_shot",
+            (F.col("with_second_shot") / F.col("window_shots")).alias("second_shot_share"),
+            "mean_swing_with_second",
+            "mean_swing_without_second",
+        )
+        .transform(lambda d: ordered_small(d, "Season"))
+    )
+
+
 REGRESSION_TERMS = ["intercept", WINDOW_BUCKET, "margin_at_fga", "seconds_remaining"]
 
 

@@ -194,6 +194,11 @@ def threshold_sweep(spark: SparkSession, tables: str) -> DataFrame:
     return an.threshold_sweep(event_store(spark, tables))
 
 
+def second_shot_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Per season, how often 2-for-1 window shots earn the shooting side another attempt."""
+    return an.second_shot_rate(event_store(spark, tables))
+
+
 def heave_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Last-seconds shots per season: heaves, kept shots, unknown distances."""
     return an.heave_counts(event_store(spark, tables))
