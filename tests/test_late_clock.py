@@ -157,3 +157,15 @@ def test_conform_prefers_game_id_and_union_keeps_keys_apart(spark, golden):
     stacked = union_shards(golden, older).toDF(*[f"c{i}" for i in range(20)])
     rows = stacked.select("c0", "c19").distinct().collect()
     assert all((r.c0 is None) != (r.c19 is None) for r in rows)
+
+
+def test_second_shot_rate_on_golden_games(golden):
+    from clockline.operators.analysis import second_shot_rate
+
+    rows = {r.Season: r for r in second_shot_rate(golden).collect()}
+    # 2025: window shots 3 (h, later h shots follow), 4 (v, later v shots follow), 12 (v, none follow).
+    assert (rows[2025].window_shots, rows[2025].with_second_shot) == (3, 2)
+    assert rows[2025].mean_swing_with_second == pytest.approx(0.0)
+    assert rows[2025].mean_swing_without_second == pytest.approx(-2.0)
+    # 2010: the only later action of the shooting side is a free throw.
+    assert (rows[2010].window_shots, rows[2010].with_second_shot) == (1, 0)
