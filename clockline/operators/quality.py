@@ -85,27 +85,22 @@ def late_arrivals(raw: DataFrame, hours: float = 6.0) -> DataFrame:
 def feed_null_profile(raw: DataFrame) -> DataFrame:
     """Per column: null rows, blank text rows (empty or spaces and tabs only) and all rows.
 
-    One aggregation pass computes every count; the one-row result is unpivoted.
+    One global aggregate computes every count in a single pass; `stack`
+    unpivots the one-row result into a row per column.
     """
-    aggs = [F.count(F.lit(1)).alias("__total")]
+    counts = ["count(1) AS total"]
+    entries = []
     for i, field in enumerate(raw.schema.fields):
-        c = F.col(field.name)
-        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
+        name = f"`{field.name}`"
+        counts.append(f"count_if({name} IS NULL) AS n{i}")
         if isinstance(field.dataType, T.StringType):
-            aggs.append(F.count_if(c.isNotNull() & c.rlike(r"^[ \t]*$")).alias(f"b{i}"))
+            counts.append(f"count_if({name} IS NOT NULL AND btrim({name}, ' \t') = '') AS b{i}")
         else:
-            aggs.append(F.lit(0).cast("long").alias(f"b{i}"))
-    counts = raw.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.col(f"n{i}").cast("long").alias("null_rows"),
-            F.col(f"b{i}").cast("long").alias("blank_rows"),
-            F.col("__total").cast("long").alias("total_rows"),
-        )
-        for i, field in enumerate(raw.schema.fields)
-    ]
-    return counts.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+            counts.append(f"CAST(0 AS BIGINT) AS b{i}")
+        label = field.name.replace("'", "''")
+        entries.append(f"'{label}', n{i}, b{i}, total")
+    stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (column_name, null_rows, blank_rows, total_rows)"
+    return raw.selectExpr(*counts).selectExpr(stacked)
 
 
 def listing_anomalies(listing: DataFrame) -> DataFrame:
