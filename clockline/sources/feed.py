@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,22 +34,33 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Feed files of JSON lines as (source_file, line_no, line), numbering lines within each file.
 
     source_file is the file's path relative to `path` (such as
-    feed/2018/0041700001.jsonl). Line numbers are computed per file; a file is
-    read whole by one task (feed files hold one game each).
+    feed/2018/0041700001.jsonl). Large files are read in splits by many tasks:
+    each split numbers its own lines in read order, and a small table with one
+    row per split gives the number of lines in the file's earlier splits, so
+    no task ever holds a whole file.
     """
-    local = F.regexp_replace(F.input_file_name(), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    base = F.lit(urlparse(path).path.rstrip("/") + "/" if "://" in path or path.startswith("file:") else path.rstrip("/") + "/")
-    relative = F.when(F.startswith(local, base), F.expr("substring(_local, length(_base) + 1)"))
-    raw = (
-        spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-        .select(local.alias("_local"), base.alias("_base"), F.split("value", r"\r?\n").alias("lines"))
-        .select(F.coalesce(relative, F.col("_local")).alias("source_file"), "lines")
+    split = ["_file", "_start"]
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_pos"),
     )
-    numbered = raw.select("source_file", F.size("lines").alias("n"), F.posexplode("lines").alias("pos", "line"))
-    # A final newline ends the last line; it does not open an empty one.
-    last_empty = (F.col("pos") == F.col("n") - 1) & (F.col("line") == "")
-    return numbered.where(~last_empty).select(
-        "source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
+    local = lines.withColumn("_n", F.row_number().over(Window.partitionBy(*split).orderBy("_pos")))
+    earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        lines.groupBy(*split)
+        .agg(F.count(F.lit(1)).alias("_lines"))
+        .select(*split, F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"))
+    )
+    numbered = local.join(offsets, split, "inner")
+    path_only = F.regexp_replace("_file", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    base = (urlparse(path).path if ("://" in path or path.startswith("file:")) else path).rstrip("/") + "/"
+    relative = F.when(F.startswith(path_only, F.lit(base)), F.substring(path_only, len(base) + 1, 1 << 20))
+    return numbered.select(
+        F.coalesce(relative, path_only).alias("source_file"),
+        (F.col("_offset") + F.col("_n")).cast("long").alias("line_no"),
+        "line",
     )
 
 

@@ -152,3 +152,22 @@ def test_ingest_json_files(spark, scratch):
     stored = st.read_event_store(spark, store).orderBy("action_number").collect()
     assert [(r.action_number, r.score_home_ff, r.score_away_ff) for r in stored] == [(1, 0.0, 0.0), (2, 2.0, 0.0)]
     assert [r.line_no for r in spark.read.parquet(quarantine).collect()] == [3]
+
+
+def test_line_numbers_across_file_splits(spark, scratch):
+    folder = os.path.join(scratch, "feed", "2019")
+    os.makedirs(folder)
+    # A made-up feed file large enough to be read in several splits.
+    body = "".join(f'{{"gameId":"0041800001","playoffYear":2019,"actionNumber":{i},"pad":"{"x" * 40}"}}\n' for i in range(1, 3001))
+    with open(os.path.join(folder, "0041800001.jsonl"), "w") as f:
+        f.write(body)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+    try:
+        lines = fd.read_feed_lines(spark, os.path.join(scratch, "feed"))
+        assert lines.rdd.getNumPartitions() >= 1
+        got = [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert [n for n, _ in got] == list(range(1, 3001))
+    assert all(f'"actionNumber":{n},' in line for n, line in got)
