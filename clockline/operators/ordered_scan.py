@@ -34,7 +34,8 @@ def blocks_needed(df: DataFrame, group_cols: list[str], max_group_rows: int | No
     largest, total = group_sizes(df, group_cols)
     if largest <= limit:
         return 0
-    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    shuffle = int(setting) if str(setting).isdigit() else df.sparkSession.sparkContext.defaultParallelism
     return max(shuffle, -(-total // max(limit, 1)))
 
 
