@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,9 +65,13 @@ def write_games(raw: DataFrame, games: DataFrame, store_root: str, manifest_root
     Returns one row, games_written, computed from the checkpointed selection.
     """
     selected = games.select(*GAME_KEYS).checkpoint(eager=True)
-    feed = raw.join(selected, GAME_KEYS, "left_semi")
-    st.write_event_store(clean_feed(feed), store_root)
-    fd.write_manifest(fd.manifest_counts(feed), manifest_root)
+    # The selected games' feed rows feed both writes; lost blocks are recomputed from the scan.
+    feed = raw.join(selected, GAME_KEYS, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        st.write_event_store(clean_feed(feed), store_root)
+        fd.write_manifest(fd.manifest_counts(feed), manifest_root)
+    finally:
+        feed.unpersist()
     return selected.agg(F.count(F.lit(1)).alias("games_written"))
 
 
