@@ -76,3 +76,16 @@ def test_approx_distinct_games_close(spark):
     for r in an.approx_distinct_games(events).collect():
         exact = events.where(F.col("Season") == r.Season).select("game_id").distinct().count()
         assert abs(r.approx_games - exact) <= 0.05 * exact
+
+
+def test_bootstrap_error_matches_analytic_error(spark):
+    # Shots drawn independently, so resampling games should reproduce the
+    # textbook standard error of a difference of two means.
+    rows = _random_shots(spark, n=3000, seed=11)
+    rows = [(f"g{i}", r[1], r[2], r[3], r[4], r[5]) for i, r in enumerate(rows)]
+    r = an.bootstrap_mean_difference(_shots(spark, rows), replicates=400).collect()[0]
+    w = np.array([x[5] for x in rows if x[2] == "two_for_one_window"])
+    l = np.array([x[5] for x in rows if x[2] == "patient_late"])
+    analytic = np.sqrt(w.var(ddof=1) / len(w) + l.var(ddof=1) / len(l))
+    assert r.mean_diff == pytest.approx(w.mean() - l.mean())
+    assert abs(r.std_error / analytic - 1) < 0.2
