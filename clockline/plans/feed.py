@@ -43,9 +43,19 @@ def ordered_events(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+# Raw-feed columns in the order the feed documents them.
+RAW_COLUMN_ORDER = [
+    "game_id", "playoff_year", "actionNumber", "period", "clock", "teamId", "teamTricode", "personId",
+    "isFieldGoal", "actionType", "shotResult", "scoreHome", "scoreAway", "location", "description",
+    "shotDistance", "subType", "playerName", "xLegacy", "yLegacy", "received_at",
+]
+
+
 def dedupe_feed(spark: SparkSession, tables: str) -> DataFrame:
     """The raw feed without exact repeats."""
-    return qa.dedupe_feed(_raw(spark, tables))
+    raw = _raw(spark, tables)
+    ordered = [c for c in RAW_COLUMN_ORDER if c in raw.columns] + [c for c in raw.columns if c not in RAW_COLUMN_ORDER]
+    return qa.dedupe_feed(raw).select(*ordered)
 
 
 def duplicate_feed_rows(spark: SparkSession, tables: str) -> DataFrame:
