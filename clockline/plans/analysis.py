@@ -8,7 +8,7 @@ statistics built on it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clockline.operators.ordering import ordered_small
@@ -171,18 +171,18 @@ def late_clock_report(spark: SparkSession, tables: str, output: str | None = Non
     events = event_store(spark, tables)
     summary = sm.bucket_summary(oc.labelled_shots(events, DEFAULT_PARAMS))
     table = sm.report_table(summary)
-    total = summary.agg(F.coalesce(F.sum("fga_count"), F.lit(0)).cast("long")).scalar()
     coverage = events.agg(
-        F.count_distinct("game_id").cast("long").alias("n_games"),
-        F.min("Season").alias("season_from"),
-        F.max("Season").alias("season_to"),
-    )
+        F.struct(
+            F.count_distinct("game_id").cast("long").alias("n_games"),
+            F.min("Season").alias("season_from"),
+            F.max("Season").alias("season_to"),
+        )
+    ).scalar()
+    # The summary has a row per bucket, so the total is a window over a handful of rows.
     report = table.select(
         "*",
-        total.alias("total_fga"),
-        coverage.select("n_games").scalar().alias("n_games"),
-        coverage.select("season_from").scalar().alias("season_from"),
-        coverage.select("season_to").scalar().alias("season_to"),
+        F.sum("fga_count").over(Window.partitionBy()).cast("long").alias("total_fga"),
+        *[coverage.getField(c).alias(c) for c in ("n_games", "season_from", "season_to")],
     )
     path = output or job_folder(spark, "late_clock_report")
     _write_report(report, path)

@@ -7,7 +7,7 @@ event table, and the comparison and its report are computed from that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clockline.operators import outcomes as oc
@@ -36,11 +36,11 @@ def late_clock_report_over_store(
         events = st.scan_event_store(spark, store_root, health)
         summary = sm.bucket_summary(oc.labelled_shots(events, params))
         coverage = st.dataset_coverage(events, health)
-        total = summary.agg(F.coalesce(F.sum("fga_count"), F.lit(0)).cast("long")).scalar()
+        covered = coverage.select(F.struct(*coverage.columns)).scalar()
         report = sm.report_table(summary, params).select(
             "*",
-            total.alias("total_fga"),
-            *[coverage.select(c).scalar().alias(c) for c in coverage.columns],
+            F.sum("fga_count").over(Window.partitionBy()).cast("long").alias("total_fga"),
+            *[covered.getField(c).alias(c) for c in coverage.columns],
         )
         path = output or job_folder(spark, "store_report")
         report.coalesce(1).write.mode("overwrite").parquet(path)
