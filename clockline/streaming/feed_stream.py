@@ -7,8 +7,8 @@ of that game's rows so far:
 
 1. land the batch's rows under landing/game_id=/_batch=<id>, replacing that
    folder if the batch is replayed after a restart;
-2. read every landed row of the touched games (partition pruning on the
-   game ids of this batch only);
+2. read every landed row of the touched games (only their folders are
+   listed and read);
 3. clean them and replace those games' folders in the event store, and in the
    derived tables (period ends, swing histograms).
 
@@ -64,12 +64,21 @@ def _land(batch: DataFrame, landing: str, batch_id: int) -> None:
     )
 
 
+# Characters Spark escapes (as %XX) when it writes a partition value into a folder name.
+_PATH_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(0x20)}
+
+
+def _partition_folder(value: str) -> str:
+    return "".join(f"%{ord(c):02X}" if c in _PATH_ESCAPED else c for c in value)
+
+
 def _landed_rows(spark: SparkSession, landing: str, schema: T.StructType, game_ids: list[str]) -> DataFrame:
     data = [f for f in schema.fields if f.name != "game_id"]
     read_schema = T.StructType(data + [T.StructField("game_id", T.StringType()), T.StructField(BATCH, T.LongType())])
-    landed = spark.read.schema(read_schema).option("basePath", landing).parquet(landing)
-    # The game ids of one micro-batch are few; filtering the partition column prunes the folders read.
-    return landed.where(F.col("game_id").isin(game_ids)).select(*[f.name for f in schema.fields])
+    # Only the folders of this batch's games are listed and read, however long the landing history.
+    folders = [f"{landing.rstrip('/')}/game_id={_partition_folder(g)}" for g in game_ids]
+    landed = spark.read.schema(read_schema).option("basePath", landing).parquet(*folders)
+    return landed.select(*[f.name for f in schema.fields])
 
 
 def _write_by_game(df: DataFrame, root: str) -> None:
