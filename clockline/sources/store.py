@@ -311,12 +311,16 @@ def scan_event_store(spark: SparkSession, root: str, health: DataFrame | None =
     write_event_store from their folders.
     """
     health = health if health is not None else shard_health(spark, root)
-    readable = health.where("readable")
-    variants = (
-        readable.groupBy("id_column", "score_type", "has_shot_distance")
-        .agg(F.collect_list("uri").alias("uris"))
-        .collect()
-    )
+    readable = health.where("readable").select("id_column", "score_type", "has_shot_distance", "uri")
+    # File URIs are metadata that Spark's reader needs on the driver anyway; they
+    # arrive as plain rows, so no task gathers a whole variant's list.
+    groups: dict[tuple, list[str]] = {}
+    for row in readable.collect():
+        groups.setdefault((row["id_column"], row["score_type"], row["has_shot_distance"]), []).append(row["uri"])
+    variants = [
+        {"id_column": k[0], "score_type": k[1], "has_shot_distance": k[2], "uris": uris}
+        for k, uris in sorted(groups.items(), key=lambda kv: tuple(str(x) for x in kv[0]))
+    ]
     if not variants:
         if health.limit(1).count() == 0:
             raise NoReadableFilesError(f"no Parquet files under {root}")
