@@ -171,3 +171,17 @@ def test_line_numbers_across_file_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert [n for n, _ in got] == list(range(1, 3001))
     assert all(f'"actionNumber":{n},' in line for n, line in got)
+
+
+def test_scan_mixes_written_and_older_files(spark, scratch):
+    root = os.path.join(scratch, "mixed")
+    events = clean_feed(raw_rows(spark, GOLDEN))
+    st.write_event_store(events.where(F.col("game_id") == "0042400101"), root)
+    older = events.where(F.col("game_id") == "0040900101").toPandas().rename(columns={"game_id": "Game_ID"})
+    _write_file(f"{root}/Season=2010/Game_ID=0040900101/part-0.parquet", pa.Table.from_pandas(older, preserve_index=False))
+    health = st.shard_health(spark, root)
+    assert health.where("readable").count() >= 2
+    scanned = st.scan_event_store(spark, root, health)
+    got = sorted((r.game_id, r.Season, r.action_number) for r in scanned.collect())
+    want = sorted((r.game_id, r.Season, r.action_number) for r in events.collect())
+    assert got == want
