@@ -2,8 +2,9 @@
 
 Repeated rows are found without gathering a group of copies in one task: every
 row gets an id from its position in the scan, one aggregate keeps the smallest
-id of each group of identical rows (combined map-side), and an anti-join on
-that unique id returns the other copies.
+id of each group of identical rows (combined map-side), and a join on that
+unique id marks the first copy; the others are the repeats. Counting copies and
+removing them are plain aggregates, also combined map-side.
 """
 
 from __future__ import annotations
