@@ -185,3 +185,34 @@ def test_scan_mixes_written_and_older_files(spark, scratch):
     got = sorted((r.game_id, r.Season, r.action_number) for r in scanned.collect())
     want = sorted((r.game_id, r.Season, r.action_number) for r in events.collect())
     assert got == want
+
+
+def test_quarantine_reasons_and_late_arrivals(spark):
+    from datetime import datetime
+
+    from clockline.operators.quality import late_arrivals, quarantine_bad_rows
+
+    # Made-up feed rows: one good, one per broken rule, and rows arriving late.
+    t0 = datetime(2024, 5, 1, 20, 0, 0)
+    rows = [
+        ("g1", 1, 1, "PT11M00.00S", t0), ("g1", None, 1, "PT11M00.00S", t0), ("g1", 2, None, "PT11M00.00S", t0),
+        ("g1", 3, 1, "0:20", t0), ("g1", 4, 1, None, datetime(2024, 5, 1, 2, 0, 1)),
+        ("g1", 5, 1, "PT1.2.3S", datetime(2024, 5, 2, 2, 0, 1)), ("g2", 1, 1, "PT00M01.00S", datetime(2024, 5, 9)),
+    ]
+    raw = spark.createDataFrame(rows, "game_id string, actionNumber long, period int, clock string, received_at timestamp")
+    good, bad = quarantine_bad_rows(raw)
+    assert good.count() == 2
+    assert sorted(((r.actionNumber or 0), r.reason) for r in bad.collect()) == [
+        (0, "null_action_number"), (2, "null_period"), (3, "bad_clock"), (4, "bad_clock"), (5, "bad_clock")]
+    late = {(r.game_id, r.actionNumber): r.delay_seconds for r in late_arrivals(raw).collect()}
+    # g1 first arrived at 02:00:01; rows at 20:00 are 18 h later, the row next day 24 h later.
+    assert late[("g1", 5)] == 24 * 3600.0 and late[("g1", 1)] == 64799.0 and ("g2", 1) not in late
+
+
+def test_manifest_keeps_latest_count(spark, scratch):
+    root = os.path.join(scratch, "manifest")
+    first = spark.createDataFrame([(2019, "0041800001", 10), (2019, "0041800002", 4)], "playoff_year long, gameId string, rowCount long")
+    fd.write_manifest(first, root)
+    fd.write_manifest(spark.createDataFrame([(2019, "0041800001", 12)], "playoff_year long, gameId string, rowCount long"), root)
+    got = sorted(tuple(r) for r in fd.read_manifest(spark, root).collect())
+    assert got == [(2019, "0041800001", 12), (2019, "0041800002", 4)]
