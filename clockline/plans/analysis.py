@@ -144,6 +144,17 @@ def bucket_summary_by_game_state(spark: SparkSession, tables: str) -> DataFrame:
     return summary.select("game_state", *sm.SUMMARY_COLUMNS)
 
 
+def bucket_summary_by_result(spark: SparkSession, tables: str) -> DataFrame:
+    """The bucket comparison split by the shot's result ('Made', 'Missed', as recorded).
+
+    A made shot changes the score on its own row, so the swing after a made
+    window shot measures the rest of the period; splitting by result shows
+    whether the window effect holds for makes and misses alike.
+    """
+    summary = sm.swing_summary(_labelled(spark, tables), by=["shot_result"], median="exact")
+    return summary.select("shot_result", *sm.SUMMARY_COLUMNS)
+
+
 def bucket_summary_by_period(spark: SparkSession, tables: str) -> DataFrame:
     """The bucket comparison for each period."""
     return _by(spark, tables, "period")
