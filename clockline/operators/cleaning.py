@@ -83,6 +83,8 @@ def forward_fill_scores(events: DataFrame, max_group_rows: int | None = None) ->
     over (game_id, period): the table is shuffled once, by game period. If a
     game period holds more than max_group_rows rows, the scan runs in
     range-partitioned blocks instead, so no task receives the whole period.
+    Checking the sizes costs one aggregation pass; max_group_rows=math.inf
+    skips it when periods are known to be bounded.
     """
     has_period = F.col("period").isNotNull()
     blocks = blocks_needed(events, PERIOD_KEYS, max_group_rows)

@@ -28,9 +28,14 @@ def group_sizes(df: DataFrame, group_cols: list[str]) -> tuple[int, int]:
     return int(row[0] or 0), int(row[1] or 0)
 
 
-def blocks_needed(df: DataFrame, group_cols: list[str], max_group_rows: int | None = None) -> int:
-    """0 when every group fits one task; else the number of blocks that keeps blocks near the limit."""
+def blocks_needed(df: DataFrame, group_cols: list[str], max_group_rows: float | None = None) -> int:
+    """0 when every group fits one task; else the number of blocks that keeps blocks near the limit.
+
+    max_group_rows=math.inf declares the groups bounded and skips the sizing pass.
+    """
     limit = MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
+    if limit == float("inf"):
+        return 0
     largest, total = group_sizes(df, group_cols)
     if largest <= limit:
         return 0

@@ -35,3 +35,11 @@ def test_blocked_numbering_matches_window(spark):
     window = sorted(tuple(r) for r in ordered_events(events, max_group_rows=10**9).select(*cols).collect())
     blocked = sorted(tuple(r) for r in ordered_events(events, max_group_rows=500).select(*cols).collect())
     assert window == blocked
+
+
+def test_bounded_groups_skip_the_sizing_pass(spark):
+    import math
+
+    events = _hot_period(spark)
+    assert blocks_needed(events, ["game_id", "period"], max_group_rows=math.inf) == 0
+    assert forward_fill_scores(events, max_group_rows=math.inf).count() == events.count()
