@@ -34,3 +34,13 @@ def test_job_matches_reference_sql(spark, sf001, job, name, params):
     want = duck_rows(sf001, reference_sql(name, **params))
     assert len(got) == len(want)
     assert same_rows(got, want)
+
+
+def test_every_sql_text_expands():
+    from clockline.reference_sql import available
+
+    names = available()
+    assert "late_clock_report" in names and "clean_feed" in names
+    for name in names:
+        text = reference_sql(name)
+        assert "{{" not in text and ":max_period" not in text and ":store" not in text, name
