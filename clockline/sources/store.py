@@ -86,7 +86,8 @@ def append_by_season(events: DataFrame, root: str) -> None:
 def read_season_store(spark: SparkSession, root: str) -> DataFrame:
     """Read a folder written by append_by_season, with event-table types."""
     schema = T.StructType([f for f in EVENT_SCHEMA.fields if f.name != "Season"] + [EVENT_SCHEMA["Season"]])
-    return spark.read.schema(schema).option("basePath", root).parquet(root).select(*EVENT_COLUMNS)
+    reader = spark.read.schema(schema).option("basePath", root).option("pathGlobFilter", "*.parquet")
+    return reader.parquet(root).select(*EVENT_COLUMNS)
 
 
 def _store_schema() -> T.StructType:
@@ -97,8 +98,11 @@ def _store_schema() -> T.StructType:
 
 
 def read_event_store(spark: SparkSession, root: str) -> DataFrame:
-    """Read a store written by write_event_store, keys from the folders, ids kept as text."""
-    df = spark.read.schema(_store_schema()).option("basePath", root).parquet(root)
+    """Read a store written by write_event_store, keys from the folders, ids kept as text.
+
+    Only '*.parquet' files are read, so a leftover partial write of another writer is ignored.
+    """
+    df = spark.read.schema(_store_schema()).option("basePath", root).option("pathGlobFilter", "*.parquet").parquet(root)
     return df.withColumnRenamed("Game_ID", "game_id").select(*EVENT_COLUMNS)
 
 

@@ -54,3 +54,21 @@ def test_resumed_ingest_equals_uninterrupted_run(spark, data_dir, scratch):
     assert first.games_written == min(2, total) and rest.games_written == total - first.games_written
     rows = lambda root: sorted(map(repr, st.read_event_store(spark, root).collect()))
     assert rows(whole) == rows(resumed)
+
+
+def test_leftovers_of_an_interrupted_write_are_ignored(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "sf0.001")
+    store, manifest = os.path.join(scratch, "store"), os.path.join(scratch, "manifest")
+    first = ingest.incremental_ingest(spark, tables, store, manifest, max_games=2).collect()[0].games_written
+    # Leftovers made up for the test: a dead staging folder and a partial file of a game never finished.
+    staging = os.path.join(store, ".spark-staging-dead", "Season=2099", "Game_ID=0049900001")
+    os.makedirs(staging)
+    open(os.path.join(staging, "part-0.parquet"), "wb").write(b"unfinished")
+    partial = os.path.join(store, "Season=2099", "Game_ID=0049900002")
+    os.makedirs(partial)
+    open(os.path.join(partial, "part-0.parquet.partial"), "wb").write(b"unfinished")
+    keys = {(r.Season, r.game_id) for r in st.list_store_files(spark, store).collect()}
+    assert all(season != 2099 for season, _ in keys)
+    assert st.read_event_store(spark, store).select("game_id").distinct().count() == first
+    rest = ingest.incremental_ingest(spark, tables, store, manifest).collect()[0].games_written
+    assert first + rest == catalog.fetchable_games(spark, tables).count()
