@@ -32,14 +32,10 @@ GAME_KEYS = ["playoff_year", "game_id"]
 def folder_keys(spark: SparkSession, root: str, readable_only: bool = False) -> DataFrame | None:
     """Stored keys of a store folder, or None when the folder does not exist yet."""
     try:
-        health = st.shard_health(spark, root) if readable_only else st.list_store_files(spark, root)
+        files = st.shard_health(spark, root) if readable_only else st.list_store_files(spark, root)
     except AnalysisException:
         return None
-    return st.store_keys(health, readable_only=readable_only) if readable_only else (
-        health.where(F.col("Season").isNotNull() & F.col("game_id").isNotNull())
-        .select("Season", "game_id")
-        .distinct()
-    )
+    return st.store_keys(files, readable_only=readable_only)
 
 
 def select_games(
