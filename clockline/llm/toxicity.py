@@ -168,7 +168,7 @@ def fit_grammar(documents: DataFrame, labels: DataFrame, is_training: Column | N
         weights = clause_weights(np.array([grammar.clauses(t) for t in texts]), toxic)
         return pa.table({"stems": pa.array([stems], pa.list_(pa.string())), "weights": pa.array([weights.tolist()])})
 
-    learned = rows.groupBy(F.lit(0)).applyInArrow(lambda t: learn(t), "stems array<string>, weights array<double>").first()
+    learned = rows.groupBy().applyInArrow(learn, "stems array<string>, weights array<double>").first()
     return Grammar(learned["stems"], np.array(learned["weights"])) if learned else Grammar([])
 
 
