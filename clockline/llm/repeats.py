@@ -25,7 +25,7 @@ from clockline.llm.components import saved
 from clockline.llm.suffixes import common_prefixes, suffix_array
 
 #: Length of a repeat in bytes, and of the strings whose lowest hash names a window.
-WINDOW, SEED = 200, 24
+WINDOW, SEED = 200, 56
 #: Bytes of segments in one suffix array.
 SHARD_BYTES = 2 << 20
 
