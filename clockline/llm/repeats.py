@@ -27,7 +27,7 @@ from clockline.llm.suffixes import common_prefixes, suffix_array
 #: Length of a repeat in bytes, and of the strings whose lowest hash names a window.
 WINDOW, SEED = 200, 56
 #: Bytes of segments in one suffix array.
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 4 << 20
 
 _RANDOM = np.random.default_rng(20240229)
 BYTE = _RANDOM.integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)

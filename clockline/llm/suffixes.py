@@ -88,17 +88,18 @@ def _pass(text: np.ndarray, wanted: np.ndarray, found: np.ndarray, heads: np.nda
 
     def place(entries: np.ndarray, limit: int) -> int:
         """Place what `entries` induce, but stop before the first entry that has to wait; returns how many were used."""
-        at_entry = np.flatnonzero(entries > 0)
+        at_entry = (entries > 0).nonzero()[0]
         before = entries[at_entry] - 1
         keep = wanted[before]
         before, at_entry = before[keep], at_entry[keep]
         value = text[before]
         order = np.argsort(value, kind="stable")
         ranked = value[order]
-        starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]]) if len(ranked) else np.zeros(0, np.int64)
-        counts = np.diff(np.r_[starts, len(ranked)])
+        rank = np.arange(len(ranked))
+        repeat = np.zeros(len(ranked), bool)
+        np.equal(ranked[1:], ranked[:-1], out=repeat[1:])
         slots = np.empty(len(value), np.int64)
-        slots[order] = ranges(heads[ranked[starts]], counts)
+        slots[order] = heads[ranked] + rank - np.maximum.accumulate(np.where(repeat, 0, rank))
         used = len(entries)
         if len(slots) and (soonest := int(slots.min())) < limit:
             used = soonest - (limit - len(entries))

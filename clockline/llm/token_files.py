@@ -72,4 +72,5 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
     blocks = rows.groupBy("block").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
-    return rows.join(blocks, "block").select("doc_id", (F.col("base") + F.col("block_start")).alias("start"), "n_tokens", "tokens")
+    # One row per written partition: small enough for every task, and the tokens stay where they are.
+    return rows.join(F.broadcast(blocks), "block").select("doc_id", (F.col("base") + F.col("block_start")).alias("start"), "n_tokens", "tokens")
