@@ -65,8 +65,8 @@ def padded_game_id(c) -> Column:
     Ids that are not whole numbers give null; longer ids keep all their digits.
     """
     raw = _col(c)
-    number = F.when(raw.rlike(r"^[0-9]+$"), raw.try_cast("long"))
-    return F.when(number.isNotNull(), F.format_string("%010d", number))
+    digits = F.ltrim(raw, F.lit("0"))
+    return F.when(raw.rlike(r"^[0-9]+$"), F.when(F.length(digits) < 10, F.lpad(digits, 10, "0")).otherwise(digits))
 
 
 def season_label(year) -> Column:

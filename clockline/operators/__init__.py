@@ -7,6 +7,5 @@ summaries     bucket statistics, totals and the report table
 analysis      sweep, heaves, histograms, distributions, tests, least squares, bootstrap
 catalog       game listing -> catalog, pending, fetchable and capped games, status
 quality       repeats, conflicting keys, bad rows, late arrivals, null profile, listing anomalies
-ordered_scan  running scans that split oversized groups into range-partitioned blocks
 ordering      ordering of small aggregated results
 """

@@ -46,7 +46,7 @@ def threshold_sweep(
     over the shots rather than one job per combination.
     """
     params = DEFAULT_PARAMS
-    upper = max(list(window_highs) + list(window_lows))
+    upper = max([*window_highs, *window_lows, *min_lates])
     narrowing = F.expr(f"seconds_remaining >= 0 AND seconds_remaining <= {float(upper)!r}")
     shots = margin_swing(store_shot_attempts(events, params, narrowing))
     grid = F.array(

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clockline.functions import clock_to_seconds, lenient_double
-from clockline.operators.ordered_scan import blocked_last_known, blocked_row_number, blocks_needed
 from clockline.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 PERIOD_KEYS = ["game_id", "period"]
@@ -75,26 +74,15 @@ def play_order_window(partition=PERIOD_KEYS) -> Window:
     return Window.partitionBy(*partition).orderBy(*play_order())
 
 
-def forward_fill_scores(events: DataFrame, max_group_rows: int | None = None) -> DataFrame:
+def forward_fill_scores(events: DataFrame) -> DataFrame:
     """Add score_home_ff and score_away_ff: the last known score so far in the game period.
 
     The fill restarts every period, never crosses games and leaves leading gaps
-    null; rows with a null period get null filled values. Normally one window
-    over (game_id, period): the table is shuffled once, by game period. If a
-    game period holds more than max_group_rows rows, the scan runs in
-    range-partitioned blocks instead, so no task receives the whole period.
-    Checking the sizes costs one aggregation pass; max_group_rows=math.inf
-    skips it when periods are known to be bounded.
+    null; rows with a null period get null filled values. One window over
+    (game_id, period): the table is shuffled once, by game period. Data grows by
+    games, so a period stays at a few hundred rows.
     """
     has_period = F.col("period").isNotNull()
-    blocks = blocks_needed(events, PERIOD_KEYS, max_group_rows)
-    if blocks:
-        filled = blocked_last_known(
-            events, PERIOD_KEYS, play_order(), {"score_home_ff": "score_home", "score_away_ff": "score_away"}, blocks
-        )
-        return filled.withColumns(
-            {c: F.when(has_period, F.col(c)) for c in ("score_home_ff", "score_away_ff")}
-        )
     running = play_order_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return events.withColumns(
         {
@@ -104,26 +92,22 @@ def forward_fill_scores(events: DataFrame, max_group_rows: int | None = None) ->
     )
 
 
-def clean_feed(raw: DataFrame, max_group_rows: int | None = None) -> DataFrame:
+def clean_feed(raw: DataFrame) -> DataFrame:
     """Event table from the raw feed: normalized fields, clock seconds and filled scores."""
     # The clock is parsed after the fill's shuffle, where the work spreads over
     # every shuffle partition; the fill itself does not need it.
-    filled = forward_fill_scores(normalize_feed(raw), max_group_rows)
+    filled = forward_fill_scores(normalize_feed(raw))
     return with_clock_seconds(filled).select(*EVENT_COLUMNS)
 
 
 PLAY_SEQUENCE = ("period", "action_number", "score_home", "score_away", "clock", "action_type", "description")
 
 
-def ordered_events(events: DataFrame, max_group_rows: int | None = None) -> DataFrame:
+def ordered_events(events: DataFrame) -> DataFrame:
     """Number each game's actions in play order (seq 1, 2, ...).
 
     Order: period, action number, both scores, clock, action type and
-    description, each ascending with nulls last (text in byte order). A game
-    larger than max_group_rows is numbered in range-partitioned blocks.
+    description, each ascending with nulls last (text in byte order).
     """
     order = [F.col(c).asc_nulls_last() for c in PLAY_SEQUENCE]
-    blocks = blocks_needed(events, ["game_id"], max_group_rows)
-    if blocks:
-        return blocked_row_number(events, ["game_id"], order, blocks, "seq")
     return events.withColumn("seq", F.row_number().over(Window.partitionBy("game_id").orderBy(*order)).cast("long"))

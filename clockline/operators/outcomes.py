@@ -112,7 +112,7 @@ def bucket_of(params: LateClockParams = DEFAULT_PARAMS) -> Column:
 
 def late_clock_range(params: LateClockParams = DEFAULT_PARAMS) -> Column:
     """A superset test of every bucket, simple enough to reach the Parquet scan."""
-    upper = max(params.window_high, params.window_low)
+    upper = max(params.window_high, params.window_low, params.min_late)
     return F.expr(f"seconds_remaining >= 0 AND seconds_remaining <= {float(upper)!r}")
 
 

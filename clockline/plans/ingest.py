@@ -61,8 +61,9 @@ def write_games(raw: DataFrame, games: DataFrame, store_root: str, manifest_root
     """
     selected = games.select(*GAME_KEYS).checkpoint(eager=True)
     feed = raw.join(selected, GAME_KEYS, "left_semi")
-    st.write_event_store(clean_feed(feed), store_root)
+    # The manifest first: a run that stops in between writes these games again.
     fd.write_manifest(fd.manifest_counts(feed), manifest_root)
+    st.write_event_store(clean_feed(feed), store_root)
     return selected.agg(F.count(F.lit(1)).alias("games_written"))
 
 

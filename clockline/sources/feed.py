@@ -56,7 +56,7 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     numbered = local.join(offsets, split, "inner")
     path_only = F.regexp_replace("_file", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     base = (urlparse(path).path if ("://" in path or path.startswith("file:")) else path).rstrip("/") + "/"
-    relative = F.when(F.startswith(path_only, F.lit(base)), F.substring(path_only, len(base) + 1, 1 << 20))
+    relative = F.when(F.startswith(path_only, F.lit(base)), F.substring(path_only, F.lit(len(base) + 1), F.length(path_only)))
     return numbered.select(
         F.coalesce(relative, path_only).alias("source_file"),
         (F.col("_offset") + F.col("_n")).cast("long").alias("line_no"),
@@ -71,10 +71,12 @@ def scan_raw_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines keep source_file, line_no, line and a reason ('malformed' when the
     text is not one JSON object, 'missing_key' when gameId or playoffYear is absent).
     """
-    parsed = lines.withColumn(
-        "j",
-        F.from_json("line", _json_schema(), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}),
-    )
+    strict = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = lines.withColumn("j", F.from_json("line", _json_schema(), strict))
+    # The parser stops after one value: what follows it shows only inside a list and an object.
+    listed = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), "array<struct<gameId string>>", strict)
+    nested = F.from_json(F.concat(F.lit('{"r":'), "line", F.lit("}")), f"r string, {CORRUPT} string", strict)
+    alone = (F.size(listed) == 1) & listed[0].isNotNull() & nested[CORRUPT].isNull()
     typed = []
     for f in RAW_FEED_SCHEMA.fields:
         src = F.col("j").getField(JSON_FIELD.get(f.name, f.name))
@@ -82,7 +84,7 @@ def scan_raw_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             typed.append(src.alias(f.name))
         else:
             typed.append(lenient_integer(src).try_cast(f.dataType).alias(f.name))
-    rows = parsed.select("source_file", "line_no", "line", F.col(f"j.{CORRUPT}").alias("_bad"), F.col("j").isNull().alias("_null"), *typed)
+    rows = parsed.select("source_file", "line_no", "line", F.col(f"j.{CORRUPT}").alias("_bad"), (F.col("j").isNull() | ~F.coalesce(alone, F.lit(False))).alias("_null"), *typed)
     malformed = F.col("_null") | F.col("_bad").isNotNull()
     missing = F.col("game_id").isNull() | F.col("playoff_year").isNull()
     reason = F.when(malformed, F.lit("malformed")).when(missing, F.lit("missing_key"))

@@ -15,6 +15,7 @@ reported instead of failing the job.
 from __future__ import annotations
 
 import io
+from contextlib import suppress
 from functools import reduce
 from urllib.parse import urlparse
 
@@ -193,6 +194,7 @@ def _arrow_uri(uri: str) -> str:
 
 def _probe_by_footer(batches):
     """Open each file where it lies and read only its footer and first column chunk."""
+    import pyarrow as pa
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
@@ -200,28 +202,31 @@ def _probe_by_footer(batches):
         out = []
         for uri in pdf["uri"]:
             row = _unreadable(uri)
-            try:
-                fs, path = pafs.FileSystem.from_uri(_arrow_uri(uri))
-                with fs.open_input_file(path) as f:
+            # Storage errors fail the task, so that Spark tries again.
+            fs, path = pafs.FileSystem.from_uri(_arrow_uri(uri))
+            with fs.open_input_file(path) as f:
+                try:
                     row.update(_inspect(pq.ParquetFile(f)))
-            except Exception:
-                pass
+                except Exception:
+                    # Damage only if all bytes arrive and still do not decode.
+                    f.seek(0)
+                    with suppress(pa.ArrowException, OSError, ValueError):
+                        row.update(_inspect(pq.ParquetFile(pa.BufferReader(f.read()))))
             out.append(row)
         yield pd.DataFrame(out, columns=[f.name for f in PROBE_SCHEMA.fields])
 
 
 def _probe_by_content(batches):
     """Probe files from their bytes, as delivered by the binary-file source."""
+    import pyarrow as pa
     import pyarrow.parquet as pq
 
     for pdf in batches:
         out = []
         for uri, content in zip(pdf["uri"], pdf["content"]):
             row = _unreadable(uri)
-            try:
+            with suppress(pa.ArrowException, OSError, ValueError):
                 row.update(_inspect(pq.ParquetFile(io.BytesIO(content))))
-            except Exception:
-                pass
             out.append(row)
         yield pd.DataFrame(out, columns=[f.name for f in PROBE_SCHEMA.fields])
 

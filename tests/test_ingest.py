@@ -72,3 +72,38 @@ def test_leftovers_of_an_interrupted_write_are_ignored(spark, data_dir, scratch)
     assert st.read_event_store(spark, store).select("game_id").distinct().count() == first
     rest = ingest.incremental_ingest(spark, tables, store, manifest).collect()[0].games_written
     assert first + rest == catalog.fetchable_games(spark, tables).count()
+
+
+def test_lines_that_are_not_one_json_object_are_set_aside(spark):
+    from clockline.sources.feed import scan_raw_feed
+
+    # Made-up lines; only the first is one complete JSON object.
+    good = '{"gameId":"0041800001","playoffYear":2019}'
+    lines = [good, good + " trailing", good + '{"x":1}', good + "]", good.replace('"', "'"), '{"gameId":"1","playoffYear":NaN}']
+    rows = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "source_file string, line_no long, line string")
+    accepted, rejected = scan_raw_feed(rows)
+    assert [r.line_no for r in accepted.collect()] == [0]
+    assert sorted(r.line_no for r in rejected.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_long_game_ids_keep_their_digits(spark):
+    from pyspark.sql import functions as F
+
+    from clockline.functions.parsing import padded_game_id
+
+    rows = spark.createDataFrame([("41800123",), ("12345678901234567890",), ("0",), ("x1",), (None,)], "i string")
+    assert [r[0] for r in rows.select(padded_game_id(F.col("i"))).collect()] == ["0041800123", "12345678901234567890", "0000000000", None, None]
+
+
+def test_missing_store_files_are_an_error_and_damaged_ones_are_reported(scratch):
+    import pandas as pd
+    import pytest
+
+    from clockline.sources.store import _probe_by_footer
+
+    with open(f"{scratch}/cut.parquet", "wb") as f:
+        f.write(b"PAR1 cut short")
+    found = next(_probe_by_footer([pd.DataFrame({"uri": [f"file://{scratch}/cut.parquet"]})]))
+    assert found["readable"].tolist() == [False]
+    with pytest.raises(FileNotFoundError):
+        next(_probe_by_footer([pd.DataFrame({"uri": [f"file://{scratch}/none.parquet"]})]))

@@ -169,3 +169,11 @@ def test_second_shot_rate_on_golden_games(golden):
     assert rows[2025].mean_swing_without_second == pytest.approx(-2.0)
     # 2010: the only later action of the shooting side is a free throw.
     assert (rows[2010].window_shots, rows[2010].with_second_shot) == (1, 0)
+
+
+def test_late_range_covers_a_high_least_late_clock(spark):
+    from clockline.operators.outcomes import late_clock_range
+    from clockline.params import LateClockParams
+
+    shots = spark.createDataFrame([(39.0,), (41.0,)], "seconds_remaining double")
+    assert [r[0] for r in shots.where(late_clock_range(LateClockParams(min_late=40))).collect()] == [39.0]
