@@ -67,9 +67,10 @@ def compose(first: Rules, second: Rules) -> Rules:
 
 
 AIM = marker("target", 4, {"insult": "aimed insult", "threat": "aimed threat"})
+STRIKE = marker("threat", 3, {"target": "aimed threat"})
 NEGATE = marker("not", 3, {"insult": "negated", "aimed insult": "negated", "threat": "negated", "aimed threat": "negated"})
 REPORT = marker("report", 12, {"insult": "reported", "aimed insult": "reported", "threat": "reported", "aimed threat": "reported"})
-GRAMMAR = compose(compose(AIM, NEGATE), REPORT)
+GRAMMAR = compose(compose(compose(AIM, STRIKE), NEGATE), REPORT)
 CLASSES = {w: name for name, words in (("target", TARGETS), ("not", NEGATIONS), ("report", REPORTS), ("threat", THREATS)) for w in words}
 
 
