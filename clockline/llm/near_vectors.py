@@ -152,7 +152,7 @@ class SmallWorld:
                 left.append((part[more], found[more][:, :32]))
             rows, entry = (np.concatenate(x) for x in zip(*left))
             width *= 4
-        return tuple(np.concatenate(x) for x in zip(*out))  # type: ignore[return-value]
+        return tuple(np.concatenate(x) for x in zip(*out))
 
     def audited_width(self, least: float) -> int:
         """The first beam width at which a sample finds AUDIT_RECALL of what an exact scan finds."""

@@ -202,7 +202,7 @@ def _settled(segments: DataFrame) -> DataFrame:
         "key", "row", "start", "n",
         (~before & ~after).alias("open"), (~before).alias("first"),
         ((F.min("digest").over(key) != F.max("digest").over(key)) | F.col("twice")).alias("mixed"),
-    )
+    )
     return marked.where("mixed or not open")
 
 
