@@ -5,7 +5,10 @@ the lowest hash of the short strings inside it, so equal windows meet in one
 place however far apart their documents are, and neighbours mostly share a
 key: runs of them travel as one segment. Segments that are equal as a whole
 are settled by their digest. Where different segments share a key, a suffix
-array over their bytes, with common prefixes, finds the equal windows.
+array over their bytes, with common prefixes, finds the equal windows. Keys
+that very many different segments share, such as those of a short phrase that
+most documents hold, are too large for one array: their windows are counted one
+by one by digest, which Spark combines before the shuffle.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from clockline.llm.suffixes import common_prefixes, suffix_array
 WINDOW, SEED = 200, 56
 #: Bytes of segments in one suffix array.
 SHARD_BYTES = 4 << 20
+#: Different segments of one key that still share a suffix array.
+CROWD = 10_000
 
 _RANDOM = np.random.default_rng(20240229)
 BYTE = _RANDOM.integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -116,6 +121,30 @@ def _pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
 
+def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Every window of the listed segments: (digest, row, start, open)."""
+    for batch in batches:
+        for row, text, segments in zip(*(batch.column(c).to_pylist() for c in ("row", "text", "segments"))):
+            rolling = RollingHash(np.frombuffer(text.encode(), np.uint8))
+            count = np.array([s["n"] for s in segments])
+            begin = ranges(np.array([s["start"] for s in segments]), count)
+            columns = [
+                pa.array(rolling(begin, begin + window).view(np.int64)),
+                pa.array(np.full(len(begin), row)),
+                pa.array(begin.astype(np.int32)),
+                pa.array(np.repeat([s["open"] for s in segments], count)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["digest", "row", "start", "open"])
+
+
+def _counted(texts: DataFrame, unsettled: DataFrame, window: int) -> DataFrame:
+    """Repeated windows (row, start, n) of crowded keys; no task holds all windows of a key."""
+    windows = texts.join(unsettled, "row").mapInArrow(partial(_windows, window=window), "digest long, row long, start int, open boolean")
+    windows = saved(windows, "windows")
+    often = windows.groupBy("digest").agg(F.count("*").alias("times")).where("times > 1")
+    return windows.where("open").join(often, "digest", "left_semi").select("row", "start", F.lit(1).alias("n"))
+
+
 def equal_windows(pieces: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray]:
     """(piece, position) of every window that another piece or position holds too, among the first n of each piece."""
     data, starts = text_bytes(pieces["bytes"].combine_chunks().cast(pa.large_binary()).view(pa.large_string()))
@@ -166,44 +195,49 @@ def _match(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
         yield found(pa.Table.from_batches(held))
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = WINDOW, crowd: int = CROWD) -> DataFrame:
     """`docs` with a column `spans`: the byte ranges of `text` that are covered by repeated strings of `window` bytes.
 
     A string counts as repeated when it also starts anywhere else, in the same
     document or another, judged on the text as given. Spans are in order and
     apart from each other. Null and empty texts have none; of repeated rows
-    each has the other as its copy. All columns of `docs` are kept.
+    each has the other as its copy. All columns of `docs` are kept. `crowd`
+    sets how work is split, not what is found.
     """
     rows = docs.withColumn("_row", F.xxhash64(*[c for c in ("doc_id",) if c in docs.columns], "text"))
     texts = rows.where(F.octet_length("text") >= window).select(F.col("_row").alias("row"), "text")
     segments = texts.mapInArrow(partial(_segments, window=window), "key long, digest long, row long, start int, n int, twice boolean")
-    segments = saved(_settled(segments), "segments")
+    segments = saved(_settled(segments, crowd), "segments")
     ranges_of = F.collect_list(F.struct("key", "start", "n", "open"))
-    unsettled = segments.where("first and mixed").groupBy("row").agg(ranges_of.alias("segments"))
+    unsettled = segments.where("first and mixed and not crowded").groupBy("row").agg(ranges_of.alias("segments"))
     pieces = texts.join(unsettled, "row").mapInArrow(
         partial(_pieces, window=window), "key long, row long, start int, n int, open boolean, bytes binary"
     )
     matched = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(partial(_match, window=window), "row long, start int, n int")
     covered = segments.where("not open").select("row", "start", "n").union(matched)
+    crowded = segments.where("first and crowded")
+    if not crowded.isEmpty():
+        covered = covered.union(_counted(texts, crowded.groupBy("row").agg(ranges_of.alias("segments")), window))
     covered = covered.groupBy(F.col("row").alias("_row")).agg(F.collect_set(F.struct("start", "n")).alias("_windows"))
     return _merged(rows.join(covered, "_row", "left"), window)
 
 
-def _settled(segments: DataFrame) -> DataFrame:
-    """Segments that matter: open (its digest occurs once), first of its digest, and mixed.
+def _settled(segments: DataFrame, crowd: int) -> DataFrame:
+    """Segments that matter: open (its digest occurs once), first of its digest, mixed and crowded.
 
-    Mixed are segments whose key has several digests, and those that may repeat themselves.
+    Mixed are segments whose key has several digests, and those that may repeat
+    themselves; crowded are those whose key has more than `crowd` digests.
     """
     key = Window.partitionBy("key")
     order = key.orderBy("digest")
     same = lambda other: F.coalesce(other == F.col("digest"), F.lit(False))
     before, after = same(F.lag("digest").over(order)), same(F.lead("digest").over(order))
-    marked = segments.select(
-        "key", "row", "start", "n",
-        (~before & ~after).alias("open"), (~before).alias("first"),
-        ((F.min("digest").over(key) != F.max("digest").over(key)) | F.col("twice")).alias("mixed"),
-    )
-    return marked.where("mixed or not open")
+    marked = segments.select("key", "row", "start", "n", "twice", (~before & ~after).alias("open"), (~before).alias("first"))
+    marked = marked.withColumn("digests", F.count_if("first").over(key))
+    return marked.select(
+        "key", "row", "start", "n", "open", "first",
+        (F.col("twice") | (F.col("digests") > 1)).alias("mixed"), (F.col("digests") > crowd).alias("crowded"),
+    ).where("mixed or not open")
 
 
 def merged_spans(column: pa.Array, window: int) -> pa.Array:

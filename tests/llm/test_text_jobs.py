@@ -55,8 +55,8 @@ def test_one_document_of_each_group_stays(documents):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [0, 3, 4, 5, 6, 7, 8, 10, 11]
 
 
-@pytest.mark.parametrize("window", [60, 200])
-def test_repeats_equal_a_count_of_all_windows(documents, window):
+@pytest.mark.parametrize(("window", "crowd"), [(60, repeats.CROWD), (200, repeats.CROWD), (60, 1), (200, 0)])
+def test_repeats_equal_a_count_of_all_windows(documents, window, crowd):
     rows = documents.collect()
     data = [(r.text or "").encode() for r in rows]
     seen = Counter(d[i : i + window] for d in data for i in range(len(d) - window + 1))
@@ -68,7 +68,7 @@ def test_repeats_equal_a_count_of_all_windows(documents, window):
                 gone[i : i + window] = True
         kept = bytes(np.frombuffer(d, np.uint8)[~gone])
         want.append((r.doc_id, len(d), int(gone.sum()), zlib.crc32(kept)))
-    got = [(r.doc_id, len((r.text or "").encode()), sum(s.end - s.start for s in r.spans), zlib.crc32(repeats.cut(r.text, r.spans))) for r in repeats.repeated_spans(documents, window).collect()]
+    got = [(r.doc_id, len((r.text or "").encode()), sum(s.end - s.start for s in r.spans), zlib.crc32(repeats.cut(r.text, r.spans))) for r in repeats.repeated_spans(documents, window, crowd).collect()]
     assert sorted(got, key=key) == sorted(want, key=key)
 
 
