@@ -72,8 +72,8 @@ def _pack(batches: Iterator[pa.RecordBatch], model: bytes, end_id: int, capacity
 
     packer, shard = SquaresPacker(capacity), TaskContext.get().partitionId() << 32
     for batch in slices(batches, "text", 16 << 20):
-        data, starts = text_bytes(batch.column("text"))
-        ids, counts = with_end(*byte_bpe_ids(model, data, starts), end_id)
+        encoded = [with_end(*byte_bpe_ids(model, *text_bytes(part.column("text"))), end_id) for part in slices(iter([batch]), "text", 2 << 20)]
+        ids, counts = (np.concatenate(arrays) for arrays in zip(*encoded))
         pieces, lengths = piece_lengths(counts, capacity)
         numbers, offsets = packer.place(lengths)
         row, piece = np.repeat(np.arange(len(counts)), pieces), ranges(np.zeros(len(counts), np.int64), pieces)

@@ -30,7 +30,7 @@ from clockline.llm.suffixes import common_prefixes, suffix_array
 #: Length of a repeat in bytes, and of the strings whose lowest hash names a window.
 WINDOW, SEED = 200, 56
 #: Bytes of segments in one suffix array.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 #: Different segments of one key that still share a suffix array.
 CROWD = 10_000
 
@@ -78,7 +78,7 @@ def sliding(pick: np.ufunc, values: np.ndarray, reach: int) -> np.ndarray:
 def _segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Runs of neighbouring windows with the same key: (key, digest, row, start, n, twice)."""
     seed = min(SEED, window)
-    for batch in slices(batches, "text", 4 << 20):
+    for batch in slices(batches, "text", 1 << 20):
         data, starts = text_bytes(batch.column("text"))
         if len(data) < window:
             continue
