@@ -32,8 +32,8 @@ def key(row):
     return tuple((v is None, v or 0) for v in row)
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
-def test_similar_documents_equal_all_pairs(documents, words, percent):
+@pytest.mark.parametrize(("words", "percent", "often"), [(3, 90, 20), (5, 80, 20), (3, 90, 3)])
+def test_similar_documents_equal_all_pairs(documents, words, percent, often):
     rows, sets = documents.collect(), []
     for r in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), r.text or ""))
@@ -45,7 +45,7 @@ def test_similar_documents_equal_all_pairs(documents, words, percent):
                 group = [group[i] if g == group[j] else g for g in group]
     least = {g: min((r.doc_id for r, x in zip(rows, group) if x == g and r.doc_id is not None), default=None) for g in group}
     want = [(r.doc_id, len(s), least[g] if s else r.doc_id) for r, s, g in zip(rows, sets, group)]
-    got = [tuple(r) for r in shingle_join.linked_sets(documents, words, percent).collect()]
+    got = [tuple(r) for r in shingle_join.linked_sets(documents, words, percent, often).collect()]
     assert sorted(got, key=key) == sorted(want, key=key)
 
 
