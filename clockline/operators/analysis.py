@@ -40,10 +40,9 @@ def threshold_sweep(
 ) -> DataFrame:
     """Bucket statistics for every combination of clock thresholds.
 
-    The store is read and joined to period ends once; each shot is then
-    labelled under every grid point inside its own row (a fixed-size array,
-    exploded and aggregated with map-side combine), so the cost is one pass
-    over the shots rather than one job per combination.
+    The store is read and joined to period ends once. Shots are first counted
+    by clock, swing and whether they are heaves; only these few groups are then
+    labelled under every grid point, weighted by their counts.
     """
     params = DEFAULT_PARAMS
     upper = max([*window_highs, *window_lows, *min_lates])
@@ -61,20 +60,26 @@ def threshold_sweep(
             for ml in min_lates
         ]
     )
-    per_point = shots.select("seconds_remaining", "shot_distance", SWING, F.explode(grid).alias("g"))
+    # A heave keeps a distance beyond the limit; every other shot has none.
+    heave = F.when(F.col("shot_distance") > heave_ft, F.lit(heave_ft + 1.0)).alias("shot_distance")
+    counted = shots.groupBy("seconds_remaining", heave, SWING).agg(F.count(F.lit(1)).alias("n"))
+    per_point = counted.select("seconds_remaining", "shot_distance", SWING, "n", F.explode(grid).alias("g"))
     labelled = per_point.select(
         "g.window_low",
         "g.window_high",
         "g.min_late",
         SWING,
+        "n",
         bucket_expr("g.window_low", "g.window_high", "g.min_late", heave_ft).alias("shot_bucket"),
     ).where(F.col("shot_bucket").isNotNull())
+    n, x = F.col("n"), F.col(SWING)
+    mean = F.sum(n * x) / F.sum(n)
     return (
         labelled.groupBy("window_low", "window_high", "min_late", "shot_bucket")
         .agg(
-            F.count(F.lit(1)).alias("fga_count"),
-            F.avg(SWING).alias("mean_net_margin_delta"),
-            F.stddev_pop(SWING).alias("std_net_margin_delta"),
+            F.sum(n).alias("fga_count"),
+            mean.alias("mean_net_margin_delta"),
+            F.sqrt(F.greatest(F.sum(n * x * x) / F.sum(n) - mean * mean, F.lit(0.0))).alias("std_net_margin_delta"),
         )
     ).transform(lambda d: ordered_small(d, "window_low", "window_high", "min_late", "shot_bucket"))
 
@@ -267,11 +272,13 @@ def _bootstrap_partials(replicates: int, seed: int, chunk: int = 4096):
     def run(batches):
         totals = np.zeros((replicates, 4))
         point = np.zeros(4)
+        games = 0
         for pdf in batches:
             if pdf.empty:
                 continue
             stats = pdf[["n_w", "s_w", "n_l", "s_l"]].to_numpy(dtype=float)
             point += stats.sum(axis=0)
+            games += len(pdf)
             keys = pdf["game_key"].to_numpy(dtype=np.int64).astype(np.uint64)
             reps = np.arange(replicates, dtype=np.uint64)
             for start in range(0, len(keys), chunk):
@@ -281,8 +288,8 @@ def _bootstrap_partials(replicates: int, seed: int, chunk: int = 4096):
                 u = (z >> np.uint64(11)).astype(np.float64) / float(1 << 53)
                 w = np.searchsorted(_POISSON1_CDF, u, side="right").astype(float)
                 totals += w.T @ stats[start : start + chunk]
-        rows = [(-1, *point)] + [(r, *totals[r]) for r in range(replicates)]
-        yield pd.DataFrame(rows, columns=["replicate", "n_w", "s_w", "n_l", "s_l"])
+        rows = [(-1, games, *point)] + [(r, 0, *totals[r]) for r in range(replicates)]
+        yield pd.DataFrame(rows, columns=["replicate", "games", "n_w", "s_w", "n_l", "s_l"])
 
     return run
 
@@ -312,31 +319,24 @@ def bootstrap_mean_difference(
     per_game = per_game.withColumn("game_key", F.xxhash64("Season", "game_id"))
     partials = per_game.mapInPandas(
         _bootstrap_partials(replicates, seed),
-        "replicate long, n_w double, s_w double, n_l double, s_l double",
+        "replicate long, games long, n_w double, s_w double, n_l double, s_l double",
     )
     diffs = (
         partials.groupBy("replicate")
-        .agg(*[F.sum(c).alias(c) for c in ("n_w", "s_w", "n_l", "s_l")])
+        .agg(*[F.sum(c).alias(c) for c in ("games", "n_w", "s_w", "n_l", "s_l")])
         .select(
             "replicate",
+            "games",
             F.when((F.col("n_w") > 0) & (F.col("n_l") > 0), F.col("s_w") / F.col("n_w") - F.col("s_l") / F.col("n_l")).alias("diff"),
         )
     )
     tail = (1.0 - level) / 2.0
     boot = F.col("replicate") >= 0
-    games = per_game.agg(F.count(F.lit(1)).alias("n_games"))
-    summary = diffs.agg(
+    return diffs.agg(
+        F.coalesce(F.sum("games"), F.lit(0)).alias("n_games"),
+        F.count(F.when(boot, F.col("diff"))).alias("n_replicates"),
         F.max(F.when(~boot, F.col("diff"))).alias("mean_diff"),
         F.percentile(F.when(boot, F.col("diff")), tail).alias("ci_low"),
         F.percentile(F.when(boot, F.col("diff")), 1.0 - tail).alias("ci_high"),
         F.stddev_samp(F.when(boot, F.col("diff"))).alias("std_error"),
-        F.count(F.when(boot, F.col("diff"))).alias("n_replicates"),
-    )
-    return summary.select(
-        games.select("n_games").scalar().alias("n_games"),
-        "n_replicates",
-        "mean_diff",
-        "ci_low",
-        "ci_high",
-        "std_error",
     )

@@ -18,7 +18,7 @@ from clockline.operators import summaries as sm
 from clockline.operators.conform import conform_schema as _conform
 from clockline.operators.conform import union_shards as _union
 from clockline.params import DEFAULT_PARAMS, LateClockParams
-from clockline.plans.tables import event_store, read_table
+from clockline.plans.tables import event_store, read_table, readable_event_store
 from clockline.schemas import EVENT_COLUMNS
 from clockline.sources.workspace import job_folder
 
@@ -91,8 +91,11 @@ def labelled_shots(spark: SparkSession, tables: str, params: LateClockParams = D
 
 
 def late_clock_comparison(spark: SparkSession, tables: str, params: LateClockParams = DEFAULT_PARAMS) -> DataFrame:
-    """Flagship: per-bucket count, mean, population deviation and approximate median of the swing."""
-    return sm.bucket_summary(_labelled(spark, tables, params))
+    """Flagship: per-bucket count, mean, population deviation and approximate median of the swing.
+
+    Damaged files of the store tables are left out.
+    """
+    return sm.bucket_summary(oc.labelled_shots(readable_event_store(spark, tables), params))
 
 
 def bucket_summary(spark: SparkSession, tables: str) -> DataFrame:

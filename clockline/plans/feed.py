@@ -68,9 +68,15 @@ def duplicate_action_keys(spark: SparkSession, tables: str) -> DataFrame:
     return qa.duplicate_action_keys(_raw(spark, tables))
 
 
-def quarantine_bad_rows(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
-    """Rows that cannot be placed in a game's sequence or clock, written to a quarantine table."""
-    _, bad = qa.quarantine_bad_rows(_raw(spark, tables))
+def quarantine_bad_rows(
+    spark: SparkSession, tables: str, quarantine: str | None = None, accepted: str | None = None
+) -> DataFrame:
+    """Rows that cannot be placed in a game's sequence or clock, written to a quarantine table.
+
+    All other rows are written unchanged to the table `accepted`.
+    """
+    good, bad = qa.quarantine_bad_rows(_raw(spark, tables))
+    good.write.mode("append").parquet(accepted or job_folder(spark, "accepted"))
     path = quarantine or job_folder(spark, "quarantine")
     bad.write.mode("append").parquet(path)
     return spark.read.parquet(path)

@@ -24,7 +24,7 @@ from clockline.params import DEFAULT_PARAMS, DEFAULT_SEASONS, LateClockParams, S
 from clockline.plans.tables import event_store, read_table
 from clockline.sources import feed as fd
 from clockline.sources import store as st
-from clockline.sources.workspace import job_folder
+from clockline.sources.workspace import job_folder, raise_unless_missing
 
 GAME_KEYS = ["playoff_year", "game_id"]
 
@@ -33,7 +33,8 @@ def folder_keys(spark: SparkSession, root: str, readable_only: bool = False) ->
     """Stored keys of a store folder, or None when the folder does not exist yet."""
     try:
         files = st.shard_health(spark, root) if readable_only else st.list_store_files(spark, root)
-    except AnalysisException:
+    except AnalysisException as error:
+        raise_unless_missing(error)
         return None
     return st.store_keys(files, readable_only=readable_only)
 
@@ -148,7 +149,8 @@ def analysed_store(spark: SparkSession, tables: str, store_root: str) -> DataFra
     base = event_store(spark, tables)
     try:
         written = st.read_event_store(spark, store_root)
-    except AnalysisException:
+    except AnalysisException as error:
+        raise_unless_missing(error)
         return base
     return base.union(written)
 
@@ -187,7 +189,8 @@ def ingest_json_feed(
     st.write_event_store(clean_feed(accepted), store_root)
     try:
         return st.read_event_store(spark, store_root)
-    except AnalysisException:
+    except AnalysisException as error:
+        raise_unless_missing(error)
         return spark.createDataFrame([], st.EVENT_SCHEMA)
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clockline.operators.conform import unified_event_store
+from clockline.sources.store import damaged_files
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,3 +19,22 @@ def event_store(spark: SparkSession, folder: str) -> DataFrame:
     return unified_event_store(
         read_table(spark, folder, "stored_events"), read_table(spark, folder, "legacy_events")
     )
+
+
+def readable_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table without its damaged files, which Spark then never opens."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    damaged, sound = damaged_files(spark, path)
+    if not damaged or not sound:
+        return spark.read.parquet(path)
+    schema = spark.read.parquet(sound).schema
+    # Spark's metadata column writes local paths with one slash.
+    names = [uri.replace("file:///", "file:/", 1) for uri in damaged]
+    return spark.read.schema(schema).parquet(path).where(~F.col("_metadata.file_path").isin(names))
+
+
+def readable_event_store(spark: SparkSession, folder: str) -> DataFrame:
+    """event_store despite damaged files in either table."""
+    return unified_event_store(
+        readable_table(spark, folder, "stored_events"), readable_table(spark, folder, "legacy_events")
+    )

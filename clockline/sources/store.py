@@ -35,6 +35,7 @@ STORE_FILE_SCHEMA = T.StructType([f for f in EVENT_SCHEMA.fields if f.name not i
 # Folder-derived keys of a store file.
 _SEASON_DIR = r"Season=([^/]+)"
 _GAME_DIR = r"(?i)game_id=([^/]+)"
+_SCHEME = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 PROBE_SCHEMA = T.StructType(
     [
@@ -114,7 +115,7 @@ def _path_only(uri: str) -> str:
 
 def _path_column(c) -> F.Column:
     # 'file:/x', 'file:///x' and 'hdfs://host/x' -> '/x'
-    return F.regexp_replace(c, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.regexp_replace(c, _SCHEME, "")
 
 
 def _store_file_uris(spark: SparkSession, root: str) -> list[str]:
@@ -140,7 +141,7 @@ def list_store_files(spark: SparkSession, root: str, uris: list[str] | None = No
     local = _path_column(F.col("uri"))
     return files.select(
         F.col("uri"),
-        F.when(F.startswith(local, F.lit(base)), F.substring(local, len(base) + 1, 1 << 20)).otherwise(local).alias("path"),
+        F.when(F.startswith(local, F.lit(base)), F.substr(local, F.lit(len(base) + 1))).otherwise(local).alias("path"),
         F.regexp_extract(local, _SEASON_DIR, 1).try_cast("long").alias("Season"),
         F.nullif(F.regexp_extract(local, _GAME_DIR, 1), F.lit("")).alias("game_id"),
     )
@@ -231,31 +232,29 @@ def _probe_by_content(batches):
         yield pd.DataFrame(out, columns=[f.name for f in PROBE_SCHEMA.fields])
 
 
-def _footer_probe_possible(uri: str) -> bool:
-    try:
-        import pyarrow.fs as pafs
-
-        pafs.FileSystem.from_uri(_arrow_uri(uri))
-        return True
-    except Exception:
-        return False
+def damaged_files(spark: SparkSession, root: str) -> tuple[list[str], str | None]:
+    """URIs of the files of a table that do not decode, and of one that does."""
+    uris = _store_file_uris(spark, root)
+    tasks = max(1, min(spark.sparkContext.defaultParallelism, len(uris)), len(uris) // FILES_PER_PROBE_TASK)
+    files = spark.createDataFrame([(u,) for u in uris], "uri string").repartition(tasks)
+    probed = files.mapInPandas(_probe_by_footer, PROBE_SCHEMA)
+    found = probed.agg(F.collect_list(F.when(~F.col("readable"), F.col("uri"))), F.min(F.when(F.col("readable"), F.col("uri")))).first()
+    return found[0], found[1]
 
 
-def shard_health(spark: SparkSession, root: str, probe: str = "auto") -> DataFrame:
+def shard_health(spark: SparkSession, root: str, probe: str = "footer") -> DataFrame:
     """One row per store file: path, Season, game_id, readable, and its schema variant.
 
     A file is readable when it opens as Parquet, has a row group and the first
     column of that group decodes. The probe runs on the executors. By default
     each file is opened where it lies and only its footer and first column
-    chunk are read; for storage that pyarrow cannot open (probe="content"),
-    files are probed from the bytes of Spark's binary-file source, where
+    chunk are read, which fails on storage that pyarrow cannot open. With
+    probe="content" files are probed from the bytes of Spark's binary-file source, where
     zero-byte files, which that source omits, count as unreadable.
     """
     uris = _store_file_uris(spark, root)
     files = list_store_files(spark, root, uris)
     key = _path_column(F.col("uri"))
-    if probe == "auto":
-        probe = "footer" if not uris or _footer_probe_possible(uris[0]) else "content"
     if probe == "footer":
         spread = max(spark.sparkContext.defaultParallelism, len(uris) // FILES_PER_PROBE_TASK, 1)
         probed = files.select("uri").repartition(spread, "uri").mapInPandas(_probe_by_footer, PROBE_SCHEMA)

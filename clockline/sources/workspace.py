@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +20,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def raise_unless_missing(error: AnalysisException) -> None:
+    """Raise `error` again unless it says that a path does not exist (yet)."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint directory (created by the first write)."""
     return f"{checkpoint_root(spark)}/clockline/{name}-{uuid.uuid4().hex}"

@@ -32,6 +32,7 @@ from clockline.operators.cleaning import clean_feed
 from clockline.operators.outcomes import labelled_shots, period_end_scores
 from clockline.params import DEFAULT_PARAMS, LateClockParams
 from clockline.sources import store as st
+from clockline.sources.workspace import raise_unless_missing
 
 BATCH = "_batch"
 # Process what has arrived, then stop; pass {"processingTime": "1 minute"} to keep running.
@@ -211,7 +212,8 @@ def _first_arrivals(spark: SparkSession, firsts_table: str, before_batch: int) -
     schema = "game_id string, first_at timestamp, _batch long"
     try:
         recorded = spark.read.schema(schema).option("basePath", firsts_table).parquet(firsts_table)
-    except AnalysisException:
+    except AnalysisException as error:
+        raise_unless_missing(error)
         return spark.createDataFrame([], "game_id string, first_at timestamp")
     return recorded.where(F.col(BATCH) < before_batch).groupBy("game_id").agg(F.min("first_at").alias("first_at"))
 
