@@ -178,9 +178,7 @@ def _match(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
         start = rows["start"].to_numpy()[piece[first]] + at[first]
         return pa.RecordBatch.from_arrays([pa.array(rows["row"].to_numpy()[piece[first]]), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))], ["row", "start", "n"])
 
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in slices(batches, "bytes", SHARD_BYTES // 2):
         held.append(batch)
         size += batch.column("bytes").nbytes
         if size >= SHARD_BYTES:
