@@ -2,14 +2,16 @@
 
 Each shard's graph is built once and kept in a table. All vectors of a label
 then visit all its shards. A search widens its beam while the beam holds
-nothing but links, and the graph's starting width is the first at which a
-sample of its own vectors finds what an exact scan finds. Every reported link
-is checked in double precision.
+nothing but links, and the graph's starting width is the first at which
+vectors of its own and of another shard find the partners that an exact scan
+finds, be they many or few. Beams too wide to pay give way to an exact scan.
+Every reported link is checked in double precision.
 """
 
 from __future__ import annotations
 
 import io
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,10 @@ from clockline.llm.components import components, forest, saved
 SHARD_ROWS, VISIT_ROWS = 16384, 8192
 #: Links per node of the graph, and the beam width while building.
 DEGREE, BUILD_WIDTH = 12, 32
-#: Share of an exact scan's links that the audit asks for, and the vectors it looks at.
+#: Share of its partners that a vector finds on average in the audit, and the vectors looked at for each size of group.
 AUDIT_RECALL, AUDIT_ROWS = 0.99, 128
+#: A beam as wide as this share of the graph costs more than comparing with every vector.
+WIDEST = 1 / 64
 
 
 def beam(graph: np.ndarray, vectors: np.ndarray, asked: np.ndarray, entry: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,21 +136,22 @@ class SmallWorld:
 
     def links(self, asked: np.ndarray, least: float, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (row of asked, node) with similarity of about `least` or more."""
-        out, size = [], len(self.vectors)
-        if size <= 2 * DEGREE:  # hardly a graph
-            return np.nonzero(asked.astype(np.float32) @ self.vectors.T >= least - 1e-4)
-        start = np.flatnonzero(self.layers[0][:, 0] >= 0)[0]
-        rows, entry = np.arange(len(asked)), np.full((len(asked), 1), start)
-        asked = asked.astype(np.float32)
+        out, size = [(np.zeros(0, int), np.zeros(0, int))], len(self.vectors)
+        asked, rows = asked.astype(np.float32), np.arange(len(asked))
+        if size > 2 * DEGREE:  # else hardly a graph
+            entry = np.full((len(asked), 1), np.flatnonzero(self.layers[0][:, 0] >= 0)[0])
         while len(rows):
-            wide, left = min(width, size), []
+            if size <= 2 * DEGREE or width > WIDEST * size:
+                out += [(rows[begin + r], c) for begin, near in self.scan(asked[rows], least) for r, c in [np.nonzero(near)]]
+                break
+            wide, left = width, []
             block = max(8, 256 * 32 // wide)
             for begin in range(0, len(rows), block):
                 part, at = rows[begin : begin + block], entry[begin : begin + block]
                 at = self.descend(asked[part]) if len(self.layers) > 1 and width < 4 * BUILD_WIDTH else at
                 found, near = beam(self.layers[-1], self.vectors, asked[part], at, wide)
                 over = near >= least - 1e-4
-                more = over[:, -1] & (wide < size)  # nothing but links: look further
+                more = over[:, -1]  # nothing but links: look further
                 r, c = np.nonzero(over & ~more[:, None])
                 out.append((part[r], found[r, c]))
                 left.append((part[more], found[more][:, :32]))
@@ -154,13 +159,33 @@ class SmallWorld:
             width *= 4
         return tuple(np.concatenate(x) for x in zip(*out))
 
-    def audited_width(self, least: float) -> int:
-        """The first beam width at which a sample finds AUDIT_RECALL of what an exact scan finds."""
-        sample = np.linspace(0, len(self.vectors) - 1, min(AUDIT_ROWS, len(self.vectors))).astype(int)
-        exact = int((self.vectors[sample] @ self.vectors.T >= least - 1e-4).sum())
+    def scan(self, asked: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
+        """Blocks of rows of `asked`: the first row, and for each row which nodes an exact comparison links."""
+        for begin in range(0, len(asked), 512):
+            yield begin, asked[begin : begin + 512] @ self.vectors.T >= least - 1e-4
+
+    def audited_width(self, least: float, guests: np.ndarray) -> int:
+        """The first beam width at which vectors with partners find AUDIT_RECALL of them on average.
+
+        The graph's own vectors and `guests`, which it does not hold, are
+        judged apart, and so are members of small and of large groups: none
+        can make up for what others miss. A vector is no partner of itself.
+        """
+        samples, draw = [], np.random.default_rng(11)
+        for asked, own in ((self.vectors, 1), (guests.astype(np.float32), 0)):
+            partners = np.concatenate([np.zeros(0, int), *(near.sum(1) for _, near in self.scan(asked, least))]) - own
+            size = np.where(partners > 0, np.log2(np.maximum(partners, 1)) // 2, -1)
+            for group in np.unique(size[size >= 0]):
+                sample = draw.permutation(np.flatnonzero(size == group))[:AUDIT_ROWS]
+                samples.append((asked[sample], partners[sample], sample if own else np.full(len(sample), -1)))
         width = 16
-        while width < len(self.vectors) and len(self.links(self.vectors[sample], least, width)[0]) < AUDIT_RECALL * exact:
-            width *= 2
+        for asked, partners, place in samples:
+            while width <= WIDEST * len(self.vectors):
+                a, b = self.links(asked, least, width)
+                found = np.bincount(a[place[a] != b], minlength=len(asked))
+                if np.minimum(found / partners, 1).mean() >= AUDIT_RECALL:
+                    break
+                width *= 2
         return width
 
 
@@ -171,10 +196,11 @@ def unit_vectors(table: pa.Table) -> np.ndarray:
 
 def _build(table: pa.Table, least: float) -> pa.Table:
     table = table.sort_by([("vec_id", "ascending"), ("row", "ascending")])
-    graph = SmallWorld(unit_vectors(table))
+    vectors, guest = unit_vectors(table), table["guest"].to_numpy()
+    table, graph = table.filter(pa.array(~guest)), SmallWorld(vectors[~guest])
     out = io.BytesIO()
     rows = list_values(table["v"].combine_chunks())[0].reshape(table.num_rows, -1)
-    np.savez(out, rows=rows, ids=table["vec_id"].to_numpy(), own=table["row"].to_numpy(), width=graph.audited_width(least), **{f"layer{i}": x.astype(np.int32) for i, x in enumerate(graph.layers)})
+    np.savez(out, rows=rows, ids=table["vec_id"].to_numpy(), own=table["row"].to_numpy(), width=graph.audited_width(least, vectors[guest]), **{f"layer{i}": x.astype(np.int32) for i, x in enumerate(graph.layers)})
     return pa.table({"label": table["label"][:1], "shard": table["shard"][:1], "graph": pa.array([out.getvalue()], pa.binary())})
 
 
@@ -227,7 +253,10 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     )
     rows = rows.join(sizes, "label")
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    graphs = rows.withColumn("shard", F.pmod("row", "shards").cast("int")).select("vec_id", "label", "shard", "row", "v")
+    # Each shard also sees the vectors of the one before it, to measure how well its graph serves vectors that it does not hold.
+    home = F.pmod("row", "shards").cast("int")
+    graphs = rows.withColumn("shard", F.explode(F.array_distinct(F.array(home, F.pmod(home + 1, F.col("shards"))))))
+    graphs = graphs.select("vec_id", "label", "shard", "row", "v", (F.col("shard") != home).alias("guest"))
     graphs = saved(graphs.groupBy("label", "shard").applyInArrow(lambda t: _build(t, least), "label int, shard int, graph binary"), "graphs")
     asked = rows.withColumn("visit", F.pmod(F.shiftright("row", 20), F.col("visits")).cast("int")).withColumn("shard", spread("shards"))
     places = graphs.join(sizes, "label").withColumn("visit", spread("visits")).select("label", "shard", "visit", "graph")

@@ -173,6 +173,23 @@ def test_near_vectors_equal_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(n, n + 5))
 
 
+def test_a_large_group_does_not_hide_the_lost_links_of_small_ones():
+    draw = np.random.default_rng(4)
+    x = np.r_[draw.normal(size=32) + draw.normal(size=(700, 32)) * 0.01, np.repeat(draw.normal(size=(700, 32)), 2, 0) + draw.normal(size=(1400, 32)) * 0.01]
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    graph = near_vectors.SmallWorld(x)
+    ground = graph.layers[-1]
+    ground[(ground >= 700) & (ground % 2 == 1)] = -1  # no way leads to one vector of each pair
+    a, b = graph.links(x, 0.93, graph.audited_width(0.93, x[:0]))
+    assert (np.bincount(a, minlength=len(x)) == (x @ x.T >= 0.93).sum(1)).all()
+
+
+def test_near_vectors_meet_across_shards(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "SHARD_ROWS", 70)
+    monkeypatch.setattr(near_vectors, "VISIT_ROWS", 90)
+    test_near_vectors_equal_all_pairs(spark)
+
+
 def test_top_k_is_exact(spark):
     from pyspark.sql import functions as F
 
