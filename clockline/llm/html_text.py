@@ -15,12 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head script style template noscript title textarea select datalist iframe object svg math audio video canvas".split())
+HIDDEN = set("head script style template noscript title datalist iframe audio video canvas".split())
+#: Parts of drawings and formulas that are not shown themselves.
+UNDRAWN = {"svg": set("defs desc metadata symbol".split()), "math": {"annotation", "annotation-xml"}}
 RAW = set("script style textarea title noscript iframe template".split())
 #: Blocks, with the blank lines around them.
 BLOCKS = dict.fromkeys("p h1 h2 h3 h4 h5 h6 ul ol dl pre table blockquote figure".split(), 1) | dict.fromkeys(
     "html body div article section nav header footer main aside address li dt dd tr form fieldset figcaption details summary caption hr center".split(), 0
 )
+#: Boxes with lines of their own that may stand within a paragraph.
+BOXES = set("textarea select option optgroup text".split())
 #: An open element ends when one of these begins ...
 ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option", "optgroup"},
@@ -32,16 +36,34 @@ BARRIERS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td
 DEEPEST = 200
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
-CONCEALED = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|(?:display\s*:\s*none|visibility\s*:\s*hidden)|aria-hidden\s*=\s*[\"']?true", re.I)
+ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+)))?")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 
 class Node:
-    __slots__ = ("tag", "children", "shown", "start")
+    __slots__ = ("tag", "children", "shown", "inked", "start")
 
-    def __init__(self, tag: str, shown: bool = True, start: int = 1):
-        self.tag, self.shown, self.start = tag, shown, start
+    def __init__(self, tag: str, attributes: str = "", inked: bool = True):
+        """`shown`: it takes part in the layout. `inked`: its own text can be seen, which elements inside may change."""
+        self.tag, self.shown, self.inked, self.start = tag, True, inked, 1
         self.children: list[Node | str] = []
+        if not attributes:
+            return
+        values: dict[str, str] = {}
+        for name, *value in ATTRIBUTE.findall(attributes):
+            values.setdefault(name.lower(), unescape("".join(value)))
+        style = {k.strip().lower(): v.split("!")[0].strip().lower() for k, _, v in (x.partition(":") for x in values.get("style", "").split(";"))}
+        self.shown = style["display"] != "none" if style.get("display") else "hidden" not in values
+        if tag == "object" and values.get("data"):  # what it holds stands in for missing data only
+            self.shown = False
+        if style.get("visibility") in ("hidden", "collapse", "visible"):
+            self.inked = style["visibility"] == "visible"
+        if tag == "ol" and (number := re.match(r"\s*(\d+)", values.get("start", ""))):
+            self.start = int(number[1])
+
+    def add(self, text: str) -> None:
+        if self.inked:
+            self.children.append(unescape(text))
 
 
 def parse(html: str) -> Node:
@@ -50,7 +72,7 @@ def parse(html: str) -> Node:
     stack, at = [root], 0
     while found := TOKEN.search(html, at):
         if found.start() > at:
-            stack[-1].children.append(unescape(html[at : found.start()]))
+            stack[-1].add(html[at : found.start()])
         at = found.end()
         closing, tag, attributes = found[1], (found[2] or "").lower(), found[3] or ""
         if not tag:
@@ -60,17 +82,18 @@ def parse(html: str) -> Node:
             continue
         for kind in ENDED_BY:
             if tag in ENDED_BY[kind]:
-                close(stack, {kind}, BARRIERS.get(kind, {"td", "th", "li", "div", "blockquote", "table"}))
-        number = re.search(r"start\s*=\s*[\"']?(\d+)", attributes) if tag == "ol" else None
-        node = Node(tag, not (attributes and CONCEALED.search(attributes)), int(number[1]) if number else 1)
+                close(stack, {kind}, BARRIERS.get(kind, {"td", "th", "li", "div", "blockquote", "table", "svg"}))
+        node = Node(tag, attributes, stack[-1].inked)
+        if any(tag in UNDRAWN[kind] and any(n.tag == kind for n in stack) for kind in UNDRAWN):
+            node.shown = False
         stack[-1].children.append(node)
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
-            node.children.append(unescape(html[at : end.start() if end else len(html)]))
+            node.add(html[at : end.start() if end else len(html)])
             at = end.end() if end else len(html)
         elif tag not in VOID and not attributes.endswith("/") and len(stack) < DEEPEST:
             stack.append(node)
-    stack[-1].children.append(unescape(html[at:]))
+    stack[-1].add(html[at:])
     return root
 
 
@@ -115,13 +138,13 @@ class Page:
         if tag == "br":
             self.gap, self.space = self.gap + 1, False
             return
-        blank = BLOCKS.get(tag)
+        blank = BLOCKS.get(tag, 0 if tag in BOXES else None)
         if blank is not None:
             nested = tag in ("ul", "ol") and self.indent
             self.block(0 if nested else blank)
         if tag == "table":
             self.table(node)
-        elif tag == "pre":
+        elif tag in ("pre", "textarea"):
             lines = "".join(strings(node)).strip("\n").split("\n")
             for line in lines if any(lines) else []:
                 self.write(line)

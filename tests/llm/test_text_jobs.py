@@ -151,6 +151,20 @@ def test_page_text_keeps_the_layout():
     assert html_text.html_to_text(None) == "" == html_text.html_to_text("<p>")
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<div title="a hidden gem">a</div><nav class="menu hidden md:flex">b</nav><i aria-hidden="true">c</i>', "a\nb\nc"),
+        ("<p data-x='display:none'>a<p HIDDEN>b<p hidden=''>c<p style='color:red; Display : none'>d<p style='--display:none'>e", "a\n\ne"),
+        ("<p style='visibility:hidden'>a<b style='visibility:visible'>b</b>c</p><p hidden style='display:block'>d", "b\n\nd"),
+        ("<p>x <math><mi>y</mi><mo>=</mo><mn>2</mn><annotation>z</annotation></math> <svg><title>t</title><desc>u</desc><text>v</text><text>w</text></svg>", "x y=2\nv\nw"),
+        ("<p>a <textarea>b\n  c</textarea><select><option>d<option>e</select>f<object data=g>h</object><object>i</object>", "a\nb\n  c\nd\ne\nfi"),
+    ],
+)
+def test_page_text_has_all_that_a_browser_shows(page, text):
+    assert html_text.html_to_text(page) == text
+
+
 def vectors(spark):
     draw = np.random.default_rng(5)
     base = draw.normal(size=(12, 8))
