@@ -33,6 +33,12 @@ ENDED_BY = {
 }
 #: ... unless one of these stands between.
 BARRIERS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}, "thead": {"table"}, "tbody": {"table"}}
+#: What each part of a table stands in, from the inside out. It ends whatever else is open in the table.
+PLACES = dict.fromkeys("tbody thead tfoot caption colgroup".split(), ("table",)) | {
+    "col": ("colgroup", "table"), "tr": ("tbody", "thead", "tfoot", "table"),
+} | dict.fromkeys(("td", "th"), ("tr", "tbody", "thead", "tfoot", "table"))
+#: Parts of a table that hold no text of their own.
+FRAME = set("table tbody thead tfoot colgroup tr".split())
 DEEPEST = 200
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
@@ -61,10 +67,6 @@ class Node:
         if tag == "ol" and (number := re.match(r"\s*(\d+)", values.get("start", ""))):
             self.start = int(number[1])
 
-    def add(self, text: str) -> None:
-        if self.inked:
-            self.children.append(unescape(text))
-
 
 def parse(html: str) -> Node:
     """The page as a tree, with implied end tags supplied. Elements nested deeper than DEEPEST become siblings."""
@@ -72,31 +74,55 @@ def parse(html: str) -> Node:
     stack, at = [root], 0
     while found := TOKEN.search(html, at):
         if found.start() > at:
-            stack[-1].add(html[at : found.start()])
+            add(stack, unescape(html[at : found.start()]))
         at = found.end()
         closing, tag, attributes = found[1], (found[2] or "").lower(), found[3] or ""
         if not tag:
             continue
         if closing:
-            close(stack, {tag}, BARRIERS.get(tag, {"td", "th"} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else set()))
+            close(stack, {tag}, BARRIERS.get(tag, {"td", "th", "table"} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else set()))
             continue
         for kind in ENDED_BY:
             if tag in ENDED_BY[kind]:
                 close(stack, {kind}, BARRIERS.get(kind, {"td", "th", "li", "div", "blockquote", "table", "svg"}))
+        if tag in PLACES and table_at(stack):
+            while stack[-1].tag not in PLACES[tag]:
+                stack.pop()
+            if tag in ("td", "th") and stack[-1].tag != "tr":
+                stack[-1].children.append(row := Node("tr", inked=stack[-1].inked))
+                stack.append(row)
+        elif tag == "table" and stack[-1].tag in FRAME:
+            close(stack, {"table"}, set())
         node = Node(tag, attributes, stack[-1].inked)
         if any(tag in UNDRAWN[kind] and any(n.tag == kind for n in stack) for kind in UNDRAWN):
             node.shown = False
-        stack[-1].children.append(node)
+        add(stack, node)
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
-            node.add(html[at : end.start() if end else len(html)])
+            add([node], unescape(html[at : end.start() if end else len(html)]))
             at = end.end() if end else len(html)
         elif tag not in VOID and not attributes.endswith("/") and len(stack) < DEEPEST:
             stack.append(node)
-    stack[-1].add(html[at:])
+    add(stack, unescape(html[at:]))
     return root
 
 
+def table_at(stack: list[Node]) -> int:
+    """Place of the innermost open table; 0 for none."""
+    return next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == "table"), 0)
+
+
+def add(stack: list[Node], child: Node | str) -> None:
+    """Put `child` into the innermost open element, or before the open table if it has no place in that."""
+    parent, last = stack[-1], len(stack[-1].children)
+    stray = child.strip() if isinstance(child, str) else child.tag not in PLACES
+    if parent.tag in FRAME and stray and (at := table_at(stack)):
+        parent = stack[at - 1]
+        last = len(parent.children) - 1
+    if parent.inked or isinstance(child, Node):
+        parent.children.insert(last, child)
+
+
 def close(stack: list[Node], tags: set[str], barriers: set[str]) -> None:
     """Close the innermost open element of `tags`, and all inside it, if no barrier is in between."""
     for i in range(len(stack) - 1, 0, -1):
@@ -169,13 +195,15 @@ class Page:
         rows, waiting = [], [node]
         while waiting:
             part = waiting.pop()
+            if not part.shown:
+                continue
             if part.tag == "tr":
-                cells = [c for c in part.children if isinstance(c, Node) and c.tag in ("td", "th") and c.shown]
+                cells = [c for c in part.children if isinstance(c, Node) and c.shown]
                 rows.append([" ".join(visible_text(c).split()) for c in cells])
-            elif part.shown and part.tag == "caption":
+            elif part.tag == "caption":
                 self.render(part)
-            elif part.shown:
-                waiting += [c for c in reversed(part.children) if isinstance(c, Node) and c.tag in ("tr", "tbody", "thead", "tfoot", "caption")]
+            else:
+                waiting += [c for c in reversed(part.children) if isinstance(c, Node)]
         widths = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
         for row in rows:
             if line := "  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip():

@@ -165,6 +165,21 @@ def test_page_text_has_all_that_a_browser_shows(page, text):
     assert html_text.html_to_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<table><form><tr><td>a<td>b</tr><tr><td>c</form></table>d", "a  b\nc\n\nd"),
+        ("x<table>s<tr><td>a</td>t<b>u</b></tr><tr hidden><td>no</tr><div>v<tr><td>b</table>", "xstu\nv\n\na\nb"),
+        ("<table><td>a<td>b<tr><th>c<td><table><tr><td>d</table>e</table>", "a  b\nc  d e"),
+        ("<center><table><caption>n<center><tr><td>a</center><tr><td>b</table>c</center>", "n\na\nb\n\nc"),
+        ("<table><tr><td>a</td><table><tr><td>b</table>c", "a\n\nb\n\nc"),
+        ("<tr>a<td>b", "ab"),
+    ],
+)
+def test_no_text_of_a_table_is_lost(page, text):
+    assert html_text.html_to_text(page) == text
+
+
 def vectors(spark):
     draw = np.random.default_rng(5)
     base = draw.normal(size=(12, 8))
