@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clockline.llm import chat, html_text, near_vectors, packing, pieces, repeats, shingle_join, suffixes, token_files, topk, toxicity
@@ -49,6 +50,14 @@ def test_similar_documents_equal_all_pairs(documents, words, percent, often):
     assert sorted(got, key=key) == sorted(want, key=key)
 
 
+def test_documents_with_very_many_shingles_still_meet():
+    shingles = np.arange(70_000, dtype=np.uint64) << np.uint64(46)  # all in one group
+    stored = shingle_join.stored_point
+    columns = {"hash": [0, 0, 0], "node": [1, 2, 3], "n": [69_000, 70_000, 70_000], "point": [stored(shingles[1000:]), stored(shingles), stored(shingles)]}
+    links = [b for size in (2, 3) for b in shingle_join._candidates(iter([pa.record_batch(columns).slice(0, size)]), 90)]
+    assert [b.num_rows for b in links] == [1, 2]
+
+
 def test_one_document_of_each_group_stays(documents):
     kept = shingle_join.one_of_each_group(documents)
     assert kept.columns == documents.columns
