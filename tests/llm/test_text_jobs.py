@@ -64,6 +64,12 @@ def test_one_document_of_each_group_stays(documents):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [0, 3, 4, 5, 6, 7, 8, 10, 11]
 
 
+def test_texts_that_share_an_id_are_not_lost(spark):
+    a, b = made_up_text(11, 100), made_up_text(12, 100)
+    docs = spark.createDataFrame([(1, a), (1, b), (1, b), (2, b + " end"), (3, ""), (3, a + " end")], "doc_id long, text string")
+    assert sorted(map(tuple, shingle_join.one_of_each_group(docs).collect())) == sorted([(1, a), (1, b), (3, "")])
+
+
 @pytest.mark.parametrize(("window", "crowd"), [(60, repeats.CROWD), (200, repeats.CROWD), (60, 1), (200, 0)])
 def test_repeats_equal_a_count_of_all_windows(documents, window, crowd):
     rows = documents.collect()
