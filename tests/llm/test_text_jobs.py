@@ -50,6 +50,18 @@ def test_similar_documents_equal_all_pairs(documents, words, percent, often):
     assert sorted(got, key=key) == sorted(want, key=key)
 
 
+def test_documents_under_a_common_hash_meet_in_bounded_blocks(spark, documents, monkeypatch):
+    from pyspark.sql import functions as F
+
+    met = spark.range(1000).selectExpr("5L as hash", "id as node", "1000L as met").union(spark.sql("select 6L, 1L, 2L union all select 6L, 2L, 2L"))
+    groups = [set(r.nodes) for r in shingle_join.in_blocks(met, 100).groupBy("hash").agg(F.collect_list("node").alias("nodes")).collect()]
+    assert max(map(len, groups)) < 300
+    assert {1, 2} in groups
+    assert len({(a, b) for g in groups for a in g for b in g}) == 1000 * 1000
+    monkeypatch.setattr(shingle_join, "BLOCK_POINTS", 1)
+    test_similar_documents_equal_all_pairs(documents, 3, 90, 20)
+
+
 def test_documents_with_very_many_shingles_still_meet():
     shingles = np.arange(70_000, dtype=np.uint64) << np.uint64(46)  # all in one group
     stored = shingle_join.stored_point
