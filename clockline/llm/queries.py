@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clockline.llm import chat, html_text, near_vectors, packing, pieces, repeats, shingle_join, token_files, topk, toxicity
+from clockline.llm import chat, html_text, language, middle, near_vectors, packing, pieces, repeats, shingle_join, token_files, topk, toxicity
 from clockline.llm.digests import with_ids_crc32
 from clockline.llm.vocabulary import tokenizer_file
 from clockline.sources.workspace import job_folder
@@ -67,3 +67,17 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best partners, by integer inner product, of every fiftieth vector among all others."""
     return topk.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document by models of four in five documents; the fifth is held out."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    models = language.fit_languages(documents, ~held_out)
+    found = language.identify_language(documents, models)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "bits_per_character", "accepted")
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle examples of all documents: checksums of outputs and of the texts restored from them."""
+    return middle.example_digests(middle.fill_in_middle(_table(spark, folder, "documents")))
