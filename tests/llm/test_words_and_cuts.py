@@ -124,7 +124,8 @@ def test_characters_of_known_words_have_a_whole_probability(spark):
     assert models.languages == ["x", "y"]
     followers = [language.ngrams(["ab" + c])[0][2:3] for c in "abcdefg"] + [language.ngrams(["ab"])[0][2:3]]
     total = sum(models.probabilities(codes)[0] for codes in followers)
-    assert np.all(total > 0.95) and np.all(total <= 1.0001)
+    unseen = models.probabilities(language.ngrams(["abz"])[0][2:3])[0]
+    assert np.allclose(total + (2**16 - len(followers)) * unseen, 1) and np.all(unseen > 0)
 
 
 def test_empty_tables_give_empty_results(spark, texts):
