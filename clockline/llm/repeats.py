@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from clockline.llm.arrays import ranges, slices, text_bytes
+from clockline.llm.columns import packed, unpacked
 from clockline.llm.components import saved
 from clockline.llm.suffixes import common_prefixes, suffix_array
 
@@ -283,7 +284,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     A character that loses some of its bytes goes as a whole. Texts that
     nothing remains of are kept as empty ones; null stays null.
     """
-    schema = docs.schema
+    rows = packed(docs, [c for c in ("doc_id", "text") if c in docs.columns])
+    schema = rows.schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -291,7 +293,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             text = pa.array([cut(t, s).decode(errors="ignore") if s else t for t, s in pairs], pa.string())
             yield pa.RecordBatch.from_arrays([text if f.name == "text" else batch.column(f.name) for f in schema], schema.names)
 
-    return repeated_spans(docs, window).mapInArrow(run, schema)
+    return unpacked(repeated_spans(rows, window).mapInArrow(run, schema), docs.columns)
 
 
 def repeat_digests(spans: DataFrame) -> DataFrame:

@@ -13,23 +13,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clockline.llm.arrays import list_values
+from clockline.llm.arrays import list_values, ranges
 
 #: Rows of one index block, and queries that visit a block together.
 BLOCK_ROWS, QUERY_ROWS = 65536, 256
 #: Low bits that the index leaves out of every attribute; the exact step makes up for them.
 DROPPED = 3
 SCALE = 256
+#: Values beyond this, either way, count as this one.
+LARGEST = 1 << 60
 
 
 class BitSlices:
     """Bit-sliced index of the rows of an integer matrix."""
 
     def __init__(self, rows: np.ndarray):
-        self.rows = rows.astype(np.float64)  # exact for products below 2**53
+        self.rows, self.largest = rows, int(np.abs(rows).max(initial=0))
+        self.floats = rows.astype(np.float64)
         self.low = int(rows.min(initial=0)) >> DROPPED
         coarse = (rows >> DROPPED) - self.low
         self.bits = max(1, int(coarse.max(initial=0)).bit_length())
@@ -51,6 +55,13 @@ class BitSlices:
         slack = int(np.abs(query).sum()) * ((1 << DROPPED) - 1) >> DROPPED
         return self._select(slices, known, k, slack + 1)
 
+    def scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Exact inner products; those beyond 64 bits become the nearest number that fits."""
+        if self.largest * int(np.abs(query).sum()) < 1 << 53:
+            return (self.floats[rows] @ query).astype(np.int64)
+        products = self.rows[rows].astype(object) @ query.astype(object)
+        return np.clip(products, -(1 << 63), (1 << 63) - 1).astype(np.int64)
+
     def _sum(self, weights: np.ndarray) -> list[np.ndarray]:
         """Bit slices of sum(weight * attribute), up to a constant: a subtracted attribute counts down from its top value."""
         terms: dict[int, list[tuple[int, int, bool]]] = {}
@@ -98,6 +109,14 @@ class BitSlices:
         return np.flatnonzero(np.unpackbits((above | level).view(np.uint8), bitorder="little"))
 
 
+def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
+    """One row for each list, filled up with zeros."""
+    values, starts = list_values(column.combine_chunks())
+    counts, out = np.diff(starts), np.zeros((len(column), width), np.int64)
+    out[np.repeat(np.arange(len(column)), counts), ranges(np.zeros(len(column), np.int64), counts)] = values
+    return out
+
+
 def _search(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
     """The k best rows of one block for each query that visits it."""
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -105,15 +124,16 @@ def _search(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
         # Smaller ids first, so that a stable order settles ties.
         right = right.sort_by("vec_id")
         ids, queries = right["vec_id"].to_numpy(), left["vec_id"].to_numpy()
-        rows, asked = (list_values(t["v"].combine_chunks())[0].reshape(t.num_rows, -1).astype(np.int64) for t in (right, left))
+        width = max(pc.max(pc.list_value_length(t["v"])).as_py() for t in (left, right))
+        rows, asked = _matrix(right["v"], width), _matrix(left["v"], width)
         index = BitSlices(rows)
         own = right["row"].to_numpy()
         for query, number, vector in zip(queries, left["row"].to_numpy(), asked):
             at = np.flatnonzero(own == number)
             found = index.top(vector, k, int(at[0]) if len(at) else -1)
-            scores = index.rows[found] @ vector
-            best = np.argsort(-scores, kind="stable")[:k]
-            out.append((np.full(len(best), number), np.full(len(best), query), ids[found[best]], scores[best].astype(np.int64)))
+            scores = index.scores(found, vector)
+            best = np.argsort(~scores, kind="stable")[:k]  # ~x falls as x grows, without overflow
+            out.append((np.full(len(best), number), np.full(len(best), query), ids[found[best]], scores[best]))
     columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 4
     return pa.table(columns, names=["row", "query_id", "vec_id", "score"])
 
@@ -121,8 +141,10 @@ def _search(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
 def quantised(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """(vec_id, v) with v = floor(scale * component); rows that are null or hold null or non-finite components go."""
     x = F.col("embedding")
+    largest = F.lit(float(LARGEST))
+    value = lambda c: F.floor(F.greatest(F.least(c.cast("double") * scale, largest), -largest)).cast("long")
     sound = x.isNotNull() & F.forall(x, lambda c: F.coalesce(~F.isnan(c) & (F.abs(c) < float("inf")), F.lit(False)))
-    return vectors.where(sound & F.col("vec_id").isNotNull()).select("vec_id", F.transform(x, lambda c: F.floor(c.cast("double") * scale).cast("int")).alias("v"))
+    return vectors.where(sound & F.col("vec_id").isNotNull()).select("vec_id", F.transform(x, value).alias("v"))
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -130,8 +152,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     Exact; ties go to the smaller vec_id. Vectors without a finite value in
     every component take no part. Repeated ids are rows of their own, each
-    repeat being a candidate for the other. Vectors are expected to have equal
-    lengths. Every block of the index is visited by every block of queries.
+    repeat being a candidate for the other. Shorter vectors count as filled up
+    with zeros. Every block of the index is visited by every block of queries.
     """
     rows = quantised(vectors)
     total, asked = rows.agg(F.count("*"), F.count(F.when(is_query, 1))).first()

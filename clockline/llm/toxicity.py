@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clockline.llm.columns import packed, unpacked
+
 #: Labelled documents that the grammar is fitted on, at most.
 SAMPLE_ROWS = 12_000
 #: An insult's share of toxic documents among those that hold it, and the least evidence (G statistic) for it.
@@ -89,7 +91,7 @@ class Grammar:
         for found in self.candidate.finditer(text):
             if found.start() < end:
                 continue  # in a clause already read
-            begin = max((text.rfind(mark, 0, found.start()) for mark in ".;:!?\n"), default=-1) + 1
+            begin = max((text.rfind(mark, max(end, 0), found.start()) for mark in ".;:!?\n"), default=-1) + 1
             stop = CLAUSE_END.search(text, found.start())
             end = stop.start() if stop else len(text)
             state, kinds = 0, []
@@ -188,11 +190,11 @@ def score_toxicity(documents: DataFrame, grammar: Grammar) -> DataFrame:
 
 def without_toxic(documents: DataFrame, grammar: Grammar, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of `documents` whose text scores under `threshold`, with all their columns."""
-    stems, weights = list(grammar.stems), grammar.weights
+    stems, weights, rows = list(grammar.stems), grammar.weights, packed(documents, ["text"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Grammar(stems, weights)
         for batch in batches:
             yield batch.filter(pa.array([own.score(t) < threshold for t in batch.column("text").to_pylist()], pa.bool_()))
 
-    return documents.mapInArrow(run, documents.schema)
+    return unpacked(rows.mapInArrow(run, rows.schema), documents.columns)

@@ -63,13 +63,38 @@ def test_documents_under_a_common_hash_meet_in_bounded_blocks(spark, documents,
 
 
 def test_documents_with_very_many_shingles_still_meet():
-    shingles = np.arange(70_000, dtype=np.uint64) << np.uint64(46)  # all in one group
-    stored = shingle_join.stored_point
-    columns = {"hash": [0, 0, 0], "node": [1, 2, 3], "n": [69_000, 70_000, 70_000], "point": [stored(shingles[1000:]), stored(shingles), stored(shingles)]}
+    shingles = np.arange(70_000, dtype=np.uint64) << np.uint64(51)  # all in one group
+    points = [shingle_join.point(s).tobytes() for s in (shingles[1000:], shingles, shingles)]
+    columns = {"hash": [0, 0, 0], "node": [1, 2, 3], "n": [69_000, 70_000, 70_000], "point": points}
     links = [b for size in (2, 3) for b in shingle_join._candidates(iter([pa.record_batch(columns).slice(0, size)]), 90)]
     assert [b.num_rows for b in links] == [1, 2]
 
 
+@pytest.mark.parametrize("size", [300, 2000, 5000])
+def test_unrelated_documents_of_any_length_fail_the_bound(size):
+    draw = np.random.default_rng(size)
+    sets = [np.unique(draw.integers(0, 2**63, size + 9 * k).astype(np.uint64)) for k in range(40)]
+    sets.append(np.unique(np.r_[sets[-1][size // 50 :], draw.integers(0, 2**63, size // 50 + 9).astype(np.uint64)]))  # nearly a copy
+    sizes = np.array([len(s) for s in sets])
+    assert (np.diff(sizes) >= 0).all()
+    group = shingle_join.join_points(sizes, [shingle_join.point(s) for s in sets], 80)
+    assert group.tolist() == [*range(40), 39]
+
+
+def test_the_tree_finds_what_a_scan_finds():
+    draw = np.random.default_rng(3)
+    points = draw.poisson(2, (700, 64)).astype(np.uint16)
+    points[350:] = np.maximum(points[:350].astype(int) - (draw.random((350, 64)) < 0.1), 0)
+    points = points[np.argsort(points.sum(1), kind="stable")]
+    sizes = points.sum(1).astype(np.int64)
+    tree = shingle_join.CountTree(sizes, points, 80)
+    for i in range(0, 700, 7):
+        rows = np.arange(i + 1, 700)
+        shared = np.minimum(points[rows], points[i]).sum(1).astype(np.int64)
+        want = rows[shingle_join.enough(shared, sizes[i], sizes[rows], 80) & (sizes[rows] <= sizes[i] * 100 // 80)]
+        assert tree.partners(i, np.ones(700, bool)).tolist() == want.tolist()
+
+
 def test_one_document_of_each_group_stays(documents):
     kept = shingle_join.one_of_each_group(documents)
     assert kept.columns == documents.columns
@@ -260,6 +285,30 @@ def test_top_k_is_exact(spark):
     assert sorted(map(tuple, topk.top_k(table, F.col("vec_id") % 50 == 0).collect())) == sorted(want)
 
 
+def test_top_k_of_very_large_and_empty_vectors(spark):
+    from pyspark.sql import functions as F
+
+    rows = {0: [1.0, 2.0], 1: [1e8, -3.5], 2: [], 3: [-1e8, 0.25], 4: [3.0], 5: [1e300, 0.0]}
+    table = spark.createDataFrame(list(rows.items()), "vec_id long, embedding array<double>")
+    values = {i: [int(np.floor(np.clip(256 * x, -(2.0**60), 2.0**60))) for x in v] for i, v in rows.items()}
+    want = []
+    for q, v in values.items():
+        scores = [(max(-(2**63), min(2**63 - 1, sum(a * b for a, b in zip(v, w)))), i) for i, w in values.items() if i != q]
+        want += [(q, k, i, s) for k, (s, i) in enumerate(sorted(scores, key=lambda x: (-x[0], x[1])), 1)]
+    assert sorted(map(tuple, topk.top_k(table, F.lit(True)).collect())) == sorted(want)
+
+
+def test_toxicity_takes_time_in_proportion_to_the_text():
+    import time
+
+    grammar, seconds = toxicity.Grammar(["idiot"]), []
+    for n in (20_000, 200_000):
+        start = time.process_time()
+        assert grammar.clauses("an idiot. " * n)[1] == n
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 30 * seconds[0]
+
+
 def test_clauses_tell_aimed_negated_and_reported_insults_apart():
     grammar = toxicity.Grammar(["idiot"])
     kinds = lambda text: [k for k, n in zip(toxicity.MATCHES, grammar.clauses(text)) if n]
@@ -293,3 +342,27 @@ def test_empty_tables_give_empty_results(spark, documents, scratch):
     assert token_files.read_token_table(spark, f"{scratch}/none").count() == 0
     empty = vectors(spark)[0].limit(0)
     assert near_vectors.near_duplicate_vectors(empty).count() == 0
+
+
+def test_pipeline_runs_on_columns_with_any_name(spark, scratch, monkeypatch):
+    """All four stages, with columns named as the stages name their own, and a name with a dot."""
+    import corpus_pipeline
+
+    passage = made_up_text(5, 120)
+    texts = [made_up_text(i, 150) for i in range(20, 26)]
+    texts += [texts[0] + " end", passage + texts[1][:300], made_up_text(31, 99) + passage, "you idiot, you idiot, you idiot", None, ""]
+    rows = [(i, t, "a", i, i, "b", [i]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `a.b` string, row long, _row long, copy string, spans array<int>")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    monkeypatch.setattr(corpus_pipeline.toxicity, "fit_grammar", lambda *_: toxicity.Grammar(["idiot"]))
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, scratch)
+        assert docs.columns == [c for c in ("doc_id", "text", "a.b", "row", "_row", "copy", "spans")]
+        kept = {r.doc_id: r for r in docs.collect()}
+        assert set(kept) == {i for i in range(12) if i != 9 and (name == "toxicity" or i != 6)}
+        assert all((r["a.b"], r.row, r["_row"], r.copy, r.spans) == ("a", i, i, "b", [i]) for i, r in kept.items())
+    assert passage[10:-10] not in kept[7].text and kept[2].text == texts[2] and kept[10].text is None
+    packed = corpus_pipeline.run(spark, scratch).collect()
+    assert {r.doc_id for r in packed} == set(kept)
+    assert corpus_pipeline.STAGES[1][1](spark, docs.limit(0), scratch).count() == 0
