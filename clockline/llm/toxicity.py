@@ -182,7 +182,7 @@ def score_toxicity(documents: DataFrame, grammar: Grammar) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Grammar(stems, weights)
         for batch in batches:
-            scores = [own.score(t) for t in batch.column("text").to_pylist()]
+            scores = [own.score(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
@@ -195,6 +195,6 @@ def without_toxic(documents: DataFrame, grammar: Grammar, threshold: float = THR
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Grammar(stems, weights)
         for batch in batches:
-            yield batch.filter(pa.array([own.score(t) < threshold for t in batch.column("text").to_pylist()], pa.bool_()))
+            yield batch.filter(pa.array([own.score(t.as_py()) < threshold for t in batch.column("text")], pa.bool_()))
 
     return unpacked(rows.mapInArrow(run, rows.schema), documents.columns)
