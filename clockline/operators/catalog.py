@@ -100,10 +100,19 @@ def capped_batch(games: DataFrame, max_games: int | None = 12) -> DataFrame:
     return ordered.limit(int(max_games))
 
 
+def feed_row_counts(raw: DataFrame) -> DataFrame:
+    """(playoff_year, game_id, feed_rows): how many feed rows each game has, repeats included."""
+    return feed_keys(raw).groupBy(*GAME_KEYS).agg(F.count(F.lit(1)).alias("feed_rows"))
+
+
 def ingest_status(catalog: DataFrame, stored: DataFrame, raw: DataFrame) -> DataFrame:
     """For every catalog game: 'stored', 'fetchable' or 'no_feed', with its raw row count."""
+    return game_status(catalog, stored, feed_row_counts(raw))
+
+
+def game_status(catalog: DataFrame, stored: DataFrame, counts: DataFrame) -> DataFrame:
+    """ingest_status for feed rows that are counted already (see feed_row_counts)."""
     flags = _as_game_keys(stored).withColumn("is_stored", F.lit(True))
-    counts = feed_keys(raw).groupBy(*GAME_KEYS).agg(F.count(F.lit(1)).alias("feed_rows"))
     joined = catalog.join(flags, GAME_KEYS, "left").join(counts, GAME_KEYS, "left")
     rows = F.coalesce(F.col("feed_rows"), F.lit(0)).cast("long")
     status = (

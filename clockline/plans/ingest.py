@@ -36,6 +36,8 @@ def folder_keys(spark: SparkSession, root: str, readable_only: bool = False) ->
     except AnalysisException as error:
         raise_unless_missing(error)
         return None
+    except FileNotFoundError:
+        return None
     return st.store_keys(files, readable_only=readable_only)
 
 

@@ -17,6 +17,33 @@ from clockline.sources import store as st
 from clockline.sources.workspace import job_folder
 
 
+def published_report(
+    spark: SparkSession, store_root: str, output: str | None = None, params: LateClockParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """The whole published report over a store: bucket results, total attempts, coverage and skipped files.
+
+    One row per bucket with shots. Every row carries the total, the coverage
+    before any row filter, the number of damaged files and the paths of the
+    first eight. Without a qualifying shot one row with the coverage remains.
+    Written to `output` (a folder under the checkpoint directory by default) and read back.
+    """
+    health = st.shard_health(spark, store_root).persist()
+    try:
+        events = st.scan_event_store(spark, store_root, health)
+        results = sm.report_table(sm.bucket_summary(oc.labelled_shots(events, params)), params)
+        sample = st.skipped_sample(health).agg(F.sort_array(F.collect_list("path")).alias("skipped_corrupt_sample"))
+        coverage = st.dataset_coverage(events, health).crossJoin(sample)  # one row each
+        report = coverage.join(results, F.lit(True), "left").select(
+            "bucket_label", "fga_count", "mean_net_margin_delta", "std_net_margin_delta", "median_net_margin_delta",
+            F.coalesce(F.sum("fga_count").over(Window.partitionBy()), F.lit(0)).cast("long").alias("total_fga"), *coverage.columns,
+        )
+        path = output or job_folder(spark, "published_report")
+        report.coalesce(1).write.mode("overwrite").parquet(path)
+    finally:
+        health.unpersist()
+    return spark.read.parquet(path)
+
+
 def late_clock_comparison_over_store(
     spark: SparkSession, store_root: str, params: LateClockParams = DEFAULT_PARAMS
 ) -> DataFrame:

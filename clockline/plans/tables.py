@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clockline.operators.conform import unified_event_store
-from clockline.sources.store import damaged_files
+from clockline.sources.store import file_is, shard_health
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,13 +24,13 @@ def event_store(spark: SparkSession, folder: str) -> DataFrame:
 def readable_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table without its damaged files, which Spark then never opens."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    damaged, sound = damaged_files(spark, path)
-    if not damaged or not sound:
+    probed = shard_health(spark, path)
+    bad = F.collect_list(F.when(~F.col("readable"), F.col("path")))
+    damaged, sound = probed.agg(bad, F.min(F.when(F.col("readable"), F.col("path")))).first()
+    if not damaged or sound is None:
         return spark.read.parquet(path)
-    schema = spark.read.parquet(sound).schema
-    # Spark's metadata column writes local paths with one slash.
-    names = [uri.replace("file:///", "file:/", 1) for uri in damaged]
-    return spark.read.schema(schema).parquet(path).where(~F.col("_metadata.file_path").isin(names))
+    schema = spark.read.parquet(f"{path}/{sound}").schema
+    return spark.read.schema(schema).parquet(path).where(~file_is(path, damaged))
 
 
 def readable_event_store(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,18 +6,20 @@ Files of the older per-game writer carry all columns inside the file, in one of
 two schemas (DOUBLE or BIGINT scores, with or without shot_distance).
 
 read_event_store is the fast path for stores written here. scan_event_store
-reads any mix: shard_health probes every file on the executors, files are
-grouped by schema variant, each group is read with one scan and an explicit
-schema, conformed, and the groups are stacked. Damaged files are skipped and
-reported instead of failing the job.
+reads any mix: shard_health lists and probes the files inside Spark tasks, each
+schema variant is read with one scan of the folder and an explicit schema,
+conformed, and the variants are stacked. Damaged files are skipped and reported
+instead of failing the job. Healthy files are never listed on the driver: a scan
+leaves out, by file metadata, the damaged files and those of other variants.
 """
 
 from __future__ import annotations
 
 import io
+import re
 from contextlib import suppress
 from functools import reduce
-from urllib.parse import urlparse
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +35,14 @@ SCORE_COLUMNS = ["score_home", "score_away", "score_home_ff", "score_away_ff"]
 # Schema of the data columns inside files written by write_event_store.
 STORE_FILE_SCHEMA = T.StructType([f for f in EVENT_SCHEMA.fields if f.name not in ("game_id", "Season")])
 # Folder-derived keys of a store file.
-_SEASON_DIR = r"Season=([^/]+)"
+_SEASON_DIR = r"(?:Season|playoff_year)=([^/]+)"
 _GAME_DIR = r"(?i)game_id=([^/]+)"
 _SCHEME = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 PROBE_SCHEMA = T.StructType(
     [
-        T.StructField("uri", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("size", T.LongType()),
         T.StructField("readable", T.BooleanType()),
         T.StructField("id_column", T.StringType()),
         T.StructField("score_type", T.StringType()),
@@ -108,47 +111,85 @@ def read_event_store(spark: SparkSession, root: str) -> DataFrame:
     return df.withColumnRenamed("Game_ID", "game_id").select(*EVENT_COLUMNS)
 
 
-def _path_only(uri: str) -> str:
-    parsed = urlparse(uri)
-    return parsed.path if parsed.scheme else uri
+def _storage(root: str):
+    """The file system of a folder as pyarrow opens it, and the folder's path there."""
+    import pyarrow.fs as pafs
 
+    for hadoop, arrow in (("file:/", "file:///"), ("s3a:/", "s3:/"), ("s3n:/", "s3:/")):  # the same place in pyarrow's spelling
+        if root.startswith(hadoop) and not root.startswith("file://"):
+            root = arrow + root[len(hadoop) :]
+    fs, path = pafs.FileSystem.from_uri(root)
+    return fs, path.rstrip("/")
 
-def _path_column(c) -> F.Column:
-    # 'file:/x', 'file:///x' and 'hdfs://host/x' -> '/x'
-    return F.regexp_replace(c, _SCHEME, "")
 
+def _opens(root: str) -> bool:
+    """Whether tasks can open the storage themselves; other storage is read through Spark only."""
+    try:
+        _storage(root)
+    except (ValueError, OSError, ImportError, NotImplementedError):
+        return False
+    return True
 
-def _store_file_uris(spark: SparkSession, root: str) -> list[str]:
-    # The file index Spark builds for any scan of root: URIs only, zero-byte files included.
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .inputFiles()
-    )
+
+def _is_hidden(path: str) -> bool:
+    # Names that Spark's readers leave out as well.
+    return any((n.startswith("_") and "=" not in n) or n.startswith(".") for n in path.split("/"))
+
+
+def _entries(fs, base: str, path: str, recursive: bool) -> list[tuple[str, int | None]]:
+    """Entries below base/path as (path relative to base, size); folders have no size, and none are listed if recursive."""
+    import pyarrow.fs as pafs
+
+    found = fs.get_file_info(pafs.FileSelector(f"{base}/{path}".rstrip("/"), recursive=recursive))
+    files = [(f.path[len(base) :].lstrip("/"), f.size if f.is_file else None) for f in found]
+    return [(p, n) for p, n in files if not _is_hidden(p) and (p.endswith(".parquet") if n is not None else not recursive)]
 
 
-def list_store_files(spark: SparkSession, root: str, uris: list[str] | None = None) -> DataFrame:
-    """Every '*.parquet' file under root, zero-byte files included: (uri, path, Season, game_id).
+def _files_through_spark(spark: SparkSession, root: str) -> DataFrame:
+    """(path, size) from the file index that Spark builds for any scan, for storage that only Spark opens."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+    base = re.sub(_SCHEME, "", root).rstrip("/") + "/"
+    paths = [re.sub(_SCHEME, "", uri).removeprefix(base) for uri in reader.load(root).inputFiles()]
+    return spark.createDataFrame([(p, None) for p in paths], "path string, size long")
 
-    path is relative to root; Season and game_id come from the folder names.
-    Leftover '.partial' files and Spark's hidden staging folders are ignored.
+
+def store_files(spark: SparkSession, root: str) -> DataFrame:
+    """(path, size) of every '*.parquet' file under root, relative to it, zero-byte files included.
+
+    The driver sees the names directly under root only (a store's seasons);
+    tasks list what lies below. Raises FileNotFoundError if root is missing.
     """
-    listing = _store_file_uris(spark, root) if uris is None else uris
-    base = _path_only(root).rstrip("/") + "/"
-    files = spark.createDataFrame([(u,) for u in listing], "uri string")
-    local = _path_column(F.col("uri"))
-    return files.select(
-        F.col("uri"),
-        F.when(F.startswith(local, F.lit(base)), F.substr(local, F.lit(len(base) + 1))).otherwise(local).alias("path"),
-        F.regexp_extract(local, _SEASON_DIR, 1).try_cast("long").alias("Season"),
-        F.nullif(F.regexp_extract(local, _GAME_DIR, 1), F.lit("")).alias("game_id"),
-    )
+    if not _opens(root):
+        return _files_through_spark(spark, root)
+    fs, base = _storage(root)
+    kind = fs.get_file_info(base)
+    if kind.is_file:  # a table may be one file
+        return spark.createDataFrame([("", kind.size)], "path string, size long")
+    spread = 2 * spark.sparkContext.defaultParallelism
+    listing = spark.createDataFrame(_entries(fs, base, "", recursive=False), "path string, size long")
+    for recursive in (False, True):
+
+        def below(batches, recursive=recursive):
+            fs, base = _storage(root)
+            for pdf in batches:
+                out = []
+                for path, size in zip(pdf["path"], pdf["size"]):
+                    out += [(path, size)] if size == size and size is not None else _entries(fs, base, path, recursive)
+                yield pd.DataFrame(out, columns=["path", "size"]).astype({"path": "object", "size": "Int64"})
+
+        listing = listing.repartition(spread, "path").mapInPandas(below, "path string, size long")
+    return listing
+
+
+def list_store_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every '*.parquet' file under root: path relative to root, size, and Season and game_id from the folder names."""
+    return _with_keys(store_files(spark, root))
 
 
-# Files opened by one probe task (opening is bound by storage latency, not CPU).
-FILES_PER_PROBE_TASK = 500
+def _with_keys(files: DataFrame) -> DataFrame:
+    season = F.regexp_extract("path", _SEASON_DIR, 1).try_cast("long")
+    game = F.nullif(F.regexp_extract("path", _GAME_DIR, 1), F.lit(""))
+    return files.withColumns({"Season": season, "game_id": game})
 
 
 def _inspect(pf) -> dict:
@@ -179,42 +220,40 @@ def _inspect(pf) -> dict:
     }
 
 
-def _unreadable(uri: str) -> dict:
-    return {"uri": uri, "readable": False, "id_column": None, "score_type": None,
+def _unreadable(path: str, size: int | None) -> dict:
+    return {"path": path, "size": size, "readable": False, "id_column": None, "score_type": None,
             "has_shot_distance": None, "has_season": None, "rows": None}
 
 
-def _arrow_uri(uri: str) -> str:
-    # Hadoop spellings of local and object-store URIs, as pyarrow names them.
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        return "file://" + uri[len("file:"):]
-    if uri.startswith("s3a://") or uri.startswith("s3n://"):
-        return "s3://" + uri.split("://", 1)[1]
-    return uri
+def _probed(rows: list[dict]) -> pd.DataFrame:
+    # Whole numbers that may be missing.
+    return pd.DataFrame(rows, columns=[f.name for f in PROBE_SCHEMA.fields]).astype({"size": "Int64", "rows": "Int64"})
 
 
-def _probe_by_footer(batches):
+def _probe_by_footer(root: str):
     """Open each file where it lies and read only its footer and first column chunk."""
     import pyarrow as pa
-    import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
-    for pdf in batches:
-        out = []
-        for uri in pdf["uri"]:
-            row = _unreadable(uri)
-            # Storage errors fail the task, so that Spark tries again.
-            fs, path = pafs.FileSystem.from_uri(_arrow_uri(uri))
-            with fs.open_input_file(path) as f:
-                try:
-                    row.update(_inspect(pq.ParquetFile(f)))
-                except Exception:
-                    # Damage only if all bytes arrive and still do not decode.
-                    f.seek(0)
-                    with suppress(pa.ArrowException, OSError, ValueError):
-                        row.update(_inspect(pq.ParquetFile(pa.BufferReader(f.read()))))
-            out.append(row)
-        yield pd.DataFrame(out, columns=[f.name for f in PROBE_SCHEMA.fields])
+    def probe(batches):
+        fs, base = _storage(root)
+        for pdf in batches:
+            out = []
+            for path, size in zip(pdf["path"], pdf["size"]):
+                row = _unreadable(path, size)
+                # Storage errors fail the task, so that Spark tries again.
+                with fs.open_input_file(f"{base}/{path}".rstrip("/")) as f:
+                    try:
+                        row.update(_inspect(pq.ParquetFile(f)))
+                    except Exception:
+                        # Damage only if all bytes arrive and still do not decode.
+                        f.seek(0)
+                        with suppress(pa.ArrowException, OSError, ValueError):
+                            row.update(_inspect(pq.ParquetFile(pa.BufferReader(f.read()))))
+                out.append(row)
+            yield _probed(out)
+
+    return probe
 
 
 def _probe_by_content(batches):
@@ -224,66 +263,35 @@ def _probe_by_content(batches):
 
     for pdf in batches:
         out = []
-        for uri, content in zip(pdf["uri"], pdf["content"]):
-            row = _unreadable(uri)
+        for path, content in zip(pdf["path"], pdf["content"]):
+            row = _unreadable(path, len(content))
             with suppress(pa.ArrowException, OSError, ValueError):
                 row.update(_inspect(pq.ParquetFile(io.BytesIO(content))))
             out.append(row)
-        yield pd.DataFrame(out, columns=[f.name for f in PROBE_SCHEMA.fields])
+        yield _probed(out)
 
 
-def damaged_files(spark: SparkSession, root: str) -> tuple[list[str], str | None]:
-    """URIs of the files of a table that do not decode, and of one that does."""
-    uris = _store_file_uris(spark, root)
-    tasks = max(1, min(spark.sparkContext.defaultParallelism, len(uris)), len(uris) // FILES_PER_PROBE_TASK)
-    files = spark.createDataFrame([(u,) for u in uris], "uri string").repartition(tasks)
-    probed = files.mapInPandas(_probe_by_footer, PROBE_SCHEMA)
-    found = probed.agg(F.collect_list(F.when(~F.col("readable"), F.col("uri"))), F.min(F.when(F.col("readable"), F.col("uri")))).first()
-    return found[0], found[1]
-
-
-def shard_health(spark: SparkSession, root: str, probe: str = "footer") -> DataFrame:
-    """One row per store file: path, Season, game_id, readable, and its schema variant.
+def shard_health(spark: SparkSession, root: str, probe: str | None = None) -> DataFrame:
+    """One row per store file: path, size, Season, game_id, readable, and its schema variant.
 
     A file is readable when it opens as Parquet, has a row group and the first
-    column of that group decodes. The probe runs on the executors. By default
-    each file is opened where it lies and only its footer and first column
-    chunk are read, which fails on storage that pyarrow cannot open. With
-    probe="content" files are probed from the bytes of Spark's binary-file source, where
-    zero-byte files, which that source omits, count as unreadable.
+    column of that group decodes. Listing and probing run inside tasks. With
+    probe="footer" each file is opened where it lies and only its footer and
+    first column chunk are read. With probe="content", for storage that tasks
+    cannot open themselves, files are probed from the bytes of Spark's
+    binary-file source; zero-byte files, which that source omits, count as
+    unreadable. By default the storage decides.
     """
-    uris = _store_file_uris(spark, root)
-    files = list_store_files(spark, root, uris)
-    key = _path_column(F.col("uri"))
+    probe = probe or ("footer" if _opens(root) else "content")
+    files = store_files(spark, root) if probe == "footer" else _files_through_spark(spark, root)
     if probe == "footer":
-        spread = max(spark.sparkContext.defaultParallelism, len(uris) // FILES_PER_PROBE_TASK, 1)
-        probed = files.select("uri").repartition(spread, "uri").mapInPandas(_probe_by_footer, PROBE_SCHEMA)
-    else:
-        contents = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", "*.parquet")
-            .option("recursiveFileLookup", "true")
-            .load(root)
-            .select(F.col("path").alias("uri"), "content")
-        )
-        probed = contents.mapInPandas(_probe_by_content, PROBE_SCHEMA)
-    probed = probed.withColumn("_k", key).drop("uri")
-    return (
-        files.withColumn("_k", key)
-        .join(probed, "_k", "left")
-        .select(
-            "uri",
-            "path",
-            "Season",
-            "game_id",
-            F.coalesce(F.col("readable"), F.lit(False)).alias("readable"),
-            "id_column",
-            "score_type",
-            "has_shot_distance",
-            "has_season",
-            "rows",
-        )
-    )
+        return _with_keys(files.repartition(2 * spark.sparkContext.defaultParallelism, "path").mapInPandas(_probe_by_footer(root), PROBE_SCHEMA))
+    base = re.sub(_SCHEME, "", root).rstrip("/") + "/"
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+    local = F.regexp_replace("path", _SCHEME, "")
+    contents = reader.load(root).select(F.when(F.startswith(local, F.lit(base)), F.substr(local, F.lit(len(base) + 1))).otherwise(local).alias("path"), "content")
+    found = contents.mapInPandas(_probe_by_content, PROBE_SCHEMA).drop("size")
+    return _with_keys(files.join(found, "path", "left").withColumn("readable", F.coalesce("readable", F.lit(False))))
 
 
 def _variant_schema(id_column: str | None, score_type: str, has_shot_distance: bool) -> T.StructType:
@@ -310,39 +318,65 @@ class NoReadableFilesError(FileNotFoundError):
     """The store holds no file, or no readable file."""
 
 
+def file_is(root: str, paths: list[str]) -> F.Column:
+    """Whether a scanned row comes from one of these files under root. Spark checks this before it opens a file."""
+    uris = [f"{root.rstrip('/')}/{p}".rstrip("/") for p in paths]
+    # Spark names local files with one slash and may escape characters.
+    uris = ["file:" + u if u.startswith("/") else re.sub("^file:/+", "file:/", u) for u in uris]
+    return F.col("_metadata.file_path").isin(sorted({*uris, *(quote(u, safe="/:=") for u in uris)}))
+
+
 def scan_event_store(spark: SparkSession, root: str, health: DataFrame | None = None) -> DataFrame:
     """All readable files of a store as one event table, despite drifting schemas.
 
-    Only the file list and schema variants reach the driver. Each variant is
-    one scan with an explicit schema (ids stay text with leading zeros); files
-    that hold the game id take it from their contents, files written by
-    write_event_store from their folders.
+    Each schema variant is one scan of root with an explicit schema (ids stay
+    text with leading zeros). The most common variant needs no list of files:
+    its scan leaves out damaged files and files of other variants. Those are
+    named by file name where the name belongs to one variant only, as with
+    writers that number their files, else by path. Files that hold the game id
+    take it from their contents, files written by write_event_store from their
+    folders.
     """
     health = health if health is not None else shard_health(spark, root)
-    readable = health.where("readable").select("id_column", "score_type", "has_shot_distance", "uri")
-    # File URIs are metadata that Spark's reader needs on the driver anyway; they
-    # arrive as plain rows, so no task gathers a whole variant's list.
-    groups: dict[tuple, list[str]] = {}
-    for row in readable.collect():
-        groups.setdefault((row["id_column"], row["score_type"], row["has_shot_distance"]), []).append(row["uri"])
-    variants = [
-        {"id_column": k[0], "score_type": k[1], "has_shot_distance": k[2], "uris": uris}
-        for k, uris in sorted(groups.items(), key=lambda kv: tuple(str(x) for x in kv[0]))
-    ]
-    if not variants:
-        if health.limit(1).count() == 0:
-            raise NoReadableFilesError(f"no Parquet files under {root}")
-        raise NoReadableFilesError(f"no readable Parquet files under {root}")
+    kind = F.struct("id_column", "score_type", "has_shot_distance")
+    files = health.select("path", "size", "readable", F.element_at(F.split("path", "/"), -1).alias("name"), F.when(F.col("readable"), kind).alias("kind"))
+    counts = files.groupBy("kind").agg(F.count("*").alias("n")).collect()
+    kinds = [r["kind"] for r in sorted(counts, key=lambda r: (-r["n"], str(r["kind"]))) if r["kind"] is not None]
+    if not kinds:
+        raise NoReadableFilesError(f"no {'readable ' if counts else ''}Parquet files under {root}")
+    # Zero-byte files are never opened by Spark.
+    damaged = [r["path"] for r in files.where(~F.col("readable") & (F.coalesce("size", F.lit(1)) > 0)).select("path").collect()]
+    names: dict[int, list[str]] = {}
+    paths: dict[int, list[str]] = {}
+    if len(kinds) > 1:
+        number = reduce(lambda c, i: c.when(F.col("kind") == _struct(kinds[i]), i), range(1, len(kinds)), F.when(F.col("kind") == _struct(kinds[0]), 0))
+        numbered = files.where("readable").select("path", "name", number.alias("number"))
+        shared = numbered.groupBy("name").agg(F.min("number").alias("low"), F.max("number").alias("high"))
+        for r in shared.where("low = high and low > 0").collect():
+            names.setdefault(r["low"], []).append(r["name"])
+        mixed = numbered.join(shared.where("low < high").select("name"), "name", "left_semi")
+        for r in mixed.where("number > 0").collect():
+            paths.setdefault(r["number"], []).append(r["path"])
     frames = []
-    for v in variants:
-        schema = _variant_schema(v["id_column"], v["score_type"] or "DOUBLE", bool(v["has_shot_distance"]))
-        reader = spark.read.schema(schema)
-        if not v["id_column"]:
-            reader = reader.option("basePath", root)
-        frames.append(conform_schema(reader.parquet(*v["uris"])))
+    for i, variant in enumerate(kinds):
+        schema = _variant_schema(variant["id_column"], variant["score_type"] or "DOUBLE", bool(variant["has_shot_distance"]))
+        reader = spark.read.schema(schema).option("pathGlobFilter", "*.parquet")
+        # Without partition discovery, no folder name can take a column's place.
+        reader = reader.option("recursiveFileLookup", "true") if variant["id_column"] else reader.option("basePath", root)
+        name = F.col("_metadata.file_name")
+        if i:
+            wanted = name.isin(names.get(i, [])) | file_is(root, paths.get(i, []))
+        else:
+            wanted = ~name.isin(sum(names.values(), [])) & ~file_is(root, sum(paths.values(), []))
+        frames.append(conform_schema(reader.parquet(root).where(wanted & ~file_is(root, damaged))))
     return reduce(DataFrame.union, frames)
 
 
+def _struct(row) -> F.Column:
+    types = {"id_column": "string", "score_type": "string", "has_shot_distance": "boolean"}
+    return F.struct(*[F.lit(row[n]).cast(t).alias(n) for n, t in types.items()])
+
+
 def skipped_sample(health: DataFrame, n: int = 8) -> DataFrame:
     """Paths of the first n unreadable files, in byte order."""
     return health.where(~F.col("readable")).select("path").orderBy("path").limit(n)

@@ -103,7 +103,7 @@ def test_missing_store_files_are_an_error_and_damaged_ones_are_reported(scratch)
 
     with open(f"{scratch}/cut.parquet", "wb") as f:
         f.write(b"PAR1 cut short")
-    found = next(_probe_by_footer([pd.DataFrame({"uri": [f"file://{scratch}/cut.parquet"]})]))
+    found = next(_probe_by_footer(scratch)([pd.DataFrame({"path": ["cut.parquet"], "size": [14]})]))
     assert found["readable"].tolist() == [False]
     with pytest.raises(FileNotFoundError):
-        next(_probe_by_footer([pd.DataFrame({"uri": [f"file://{scratch}/none.parquet"]})]))
+        next(_probe_by_footer(scratch)([pd.DataFrame({"path": ["none.parquet"], "size": [14]})]))
