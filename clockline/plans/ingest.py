@@ -49,24 +49,23 @@ def select_games(
     skip_existing: bool = True,
     max_games: int | None = None,
 ) -> DataFrame:
-    """Games one run writes: catalog, minus stored keys, with feed rows, capped."""
+    """Games one run writes, with their feed_rows: catalog, minus stored keys, with feed rows, capped."""
     pending = ct.pending_games(ct.game_catalog(listing, seasons), stored, skip_existing)
-    fetchable = ct.fetchable_games(pending, raw)
+    fetchable = pending.join(ct.feed_row_counts(raw), GAME_KEYS)
     if max_games is None or max_games <= 0:
         return fetchable
     return ct.capped_batch(fetchable, max_games)
 
 
 def write_games(raw: DataFrame, games: DataFrame, store_root: str, manifest_root: str) -> DataFrame:
-    """Store the cleaned feed of `games` and record their raw row counts.
+    """Store the cleaned feed of `games` and record their raw row counts, which the selection has counted.
 
     Returns one row, games_written, computed from the checkpointed selection.
     """
-    selected = games.select(*GAME_KEYS).checkpoint(eager=True)
-    feed = raw.join(selected, GAME_KEYS, "left_semi")
+    selected = games.select(*GAME_KEYS, "feed_rows").checkpoint(eager=True)
     # The manifest first: a run that stops in between writes these games again.
-    fd.write_manifest(fd.manifest_counts(feed), manifest_root)
-    st.write_event_store(clean_feed(feed), store_root)
+    fd.write_manifest(selected.select("playoff_year", F.col("game_id").alias("gameId"), F.col("feed_rows").alias("rowCount")), manifest_root)
+    st.write_event_store(clean_feed(raw.join(selected, GAME_KEYS, "left_semi")), store_root)
     return selected.agg(F.count(F.lit(1)).alias("games_written"))
 
 

@@ -70,6 +70,7 @@ def scan_raw_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Accepted rows carry source_file, line_no and the raw-feed columns. Rejected
     lines keep source_file, line_no, line and a reason ('malformed' when the
     text is not one JSON object, 'missing_key' when gameId or playoffYear is absent).
+    Whole numbers may arrive as JSON numbers in any notation, or as text of digits.
     """
     strict = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = lines.withColumn("j", F.from_json("line", _json_schema(), strict))
@@ -77,13 +78,18 @@ def scan_raw_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     listed = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), "array<struct<gameId string>>", strict)
     nested = F.from_json(F.concat(F.lit('{"r":'), "line", F.lit("}")), f"r string, {CORRUPT} string", strict)
     alone = (F.size(listed) == 1) & listed[0].isNotNull() & nested[CORRUPT].isNull()
+    # Read as numbers, fields in quotes are null: only a JSON number may be written as 7.0 or 1e1.
+    whole = [f for f in RAW_FEED_SCHEMA.fields if not isinstance(f.dataType, T.StringType)]
+    numbers = F.from_json("line", T.StructType([T.StructField(JSON_FIELD.get(f.name, f.name), T.DoubleType()) for f in whole]), strict)
     typed = []
     for f in RAW_FEED_SCHEMA.fields:
-        src = F.col("j").getField(JSON_FIELD.get(f.name, f.name))
+        name = JSON_FIELD.get(f.name, f.name)
+        src, number = F.col("j").getField(name), numbers.getField(name)
         if isinstance(f.dataType, T.StringType):
             typed.append(src.alias(f.name))
         else:
-            typed.append(lenient_integer(src).try_cast(f.dataType).alias(f.name))
+            written_out = F.when(src.rlike("[.eE]") & (number == F.floor(number)), number.try_cast("long"))
+            typed.append(F.coalesce(lenient_integer(src), written_out).try_cast(f.dataType).alias(f.name))
     rows = parsed.select("source_file", "line_no", "line", F.col(f"j.{CORRUPT}").alias("_bad"), (F.col("j").isNull() | ~F.coalesce(alone, F.lit(False))).alias("_null"), *typed)
     malformed = F.col("_null") | F.col("_bad").isNotNull()
     missing = F.col("game_id").isNull() | F.col("playoff_year").isNull()

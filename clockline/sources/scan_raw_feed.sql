@@ -1,5 +1,5 @@
 -- Feed lines parsed by the raw schema: complete JSON objects with a game id and playoff year.
--- Numbers may arrive as JSON numbers or as strings holding an integer.
+-- Numbers may arrive as JSON numbers or as strings holding an integer (here only as plain digits, not as 7.0).
 SELECT * FROM (
 SELECT source_file,
        line_no,

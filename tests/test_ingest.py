@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from clockline.plans import catalog, ingest
@@ -56,6 +57,25 @@ def test_resumed_ingest_equals_uninterrupted_run(spark, data_dir, scratch):
     assert rows(whole) == rows(resumed)
 
 
+def test_run_stopped_between_manifest_and_store_is_repeated(spark, data_dir, scratch, monkeypatch):
+    tables = os.path.join(data_dir, "sf0.001")
+    store, manifest = os.path.join(scratch, "store"), os.path.join(scratch, "manifest")
+
+    def stop(*_):
+        raise InterruptedError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(st, "write_event_store", stop)
+        with pytest.raises(InterruptedError):
+            ingest.incremental_ingest(spark, tables, store, manifest)
+    recorded = sorted(map(tuple, fd.read_manifest(spark, manifest).collect()))
+    again = ingest.incremental_ingest(spark, tables, store, manifest).collect()[0].games_written
+    assert again == len(recorded) == catalog.fetchable_games(spark, tables).count() > 0
+    assert sorted(map(tuple, fd.read_manifest(spark, manifest).collect())) == recorded
+    counts = st.read_event_store(spark, store).groupBy("Season", "game_id").count().collect()
+    assert sorted(map(tuple, counts)) == recorded
+
+
 def test_leftovers_of_an_interrupted_write_are_ignored(spark, data_dir, scratch):
     tables = os.path.join(data_dir, "sf0.001")
     store, manifest = os.path.join(scratch, "store"), os.path.join(scratch, "manifest")
@@ -97,7 +117,6 @@ def test_long_game_ids_keep_their_digits(spark):
 
 def test_missing_store_files_are_an_error_and_damaged_ones_are_reported(scratch):
     import pandas as pd
-    import pytest
 
     from clockline.sources.store import _probe_by_footer
 

@@ -92,7 +92,7 @@ def test_scan_raw_feed_lines(spark):
     # Lines made up for the test, covering each way a line can be rejected.
     lines = [
         '{"gameId":"0041700001","playoffYear":2018,"actionNumber":"7","period":" 1 ","clock":"PT11M37.00S","scoreHome":"0","x":1}',
-        '{"gameId":"0041700001","playoffYear":"2018","actionNumber":8.5,"period":1,"teamId":"abc"}',
+        '{"gameId":"0041700001","playoffYear":"2018","actionNumber":8.5,"period":1.0,"teamId":"abc","personId":1.5e1,"shotDistance":"7.0"}',
         '{"gameId":"0041700001","playoffYear":2018,"actionNumber":9,"per',
         "", "null", "{}", "<html>error</html>", '{"playoffYear":2018,"actionNumber":1}',
     ]
@@ -102,6 +102,7 @@ def test_scan_raw_feed_lines(spark):
     assert set(rows) == {1, 2}
     assert (rows[1].actionNumber, rows[1].period, rows[1].scoreHome) == (7, 1, "0")
     assert rows[2].playoff_year == 2018 and rows[2].actionNumber is None and rows[2].teamId is None
+    assert (rows[2].period, rows[2].personId, rows[2].shotDistance) == (1, 15, None)
     assert {r.line_no: r.reason for r in rejected.collect()} == {
         3: "malformed", 4: "malformed", 5: "malformed", 6: "missing_key", 7: "malformed", 8: "missing_key"}
 
