@@ -1,11 +1,12 @@
-"""Jobs about games rather than buckets: possessions, strength of teams, quality of shots, and what a refresh would change."""
+"""Jobs about games rather than buckets: possessions, series, strength of teams, quality of shots, and what a refresh would change."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clockline.operators import possessions, refresh, shot_quality, strength
+from clockline.operators import possessions, refresh, series, shot_quality, strength
 from clockline.operators.cleaning import normalize_feed
+from clockline.operators.outcomes import regulation_filter
 from clockline.plans.tables import event_store, read_table
 
 
@@ -27,3 +28,13 @@ def shot_quality_model(spark: SparkSession, tables: str) -> DataFrame:
 def refresh_preview(spark: SparkSession, tables: str) -> DataFrame:
     """Actions that the feed would add to stored games, remove or change."""
     return refresh.refresh_preview(normalize_feed(read_table(spark, tables, "raw_actions")), event_store(spark, tables))
+
+
+def hold_or_shoot(spark: SparkSession, tables: str) -> DataFrame:
+    """Did sides gain more by using the ball early or by holding it as a regulation period ran out?"""
+    return possessions.hold_or_shoot(regulation_filter(event_store(spark, tables)))
+
+
+def playoff_series(spark: SparkSession, tables: str) -> DataFrame:
+    """Every listed playoff game in its series."""
+    return series.playoff_series(read_table(spark, tables, "game_listing"), event_store(spark, tables))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from clockline.operators import catalog as ct
 from clockline.operators.cleaning import clean_feed
 from clockline.operators.outcomes import labelled_shots
+from clockline.operators.refresh import merged_games
 from clockline.operators.summaries import bucket_summary
 from clockline.params import DEFAULT_PARAMS, DEFAULT_SEASONS, LateClockParams, SeasonRange
 from clockline.plans.tables import event_store, read_table
@@ -145,6 +146,17 @@ def replace_stored_games(raw: DataFrame, store_root: str) -> None:
     st.write_event_store(clean_feed(raw), store_root)
 
 
+def merge_late_actions(spark: SparkSession, raw: DataFrame, store_root: str) -> None:
+    """Complete stored games with late or fuller feed rows; only games with feed rows are written again.
+
+    The merged rows are saved before any game is replaced, so the store is
+    never read while it changes, and a run that stops is simply repeated.
+    """
+    folder = job_folder(spark, "merged_games")
+    merged_games(st.read_event_store(spark, store_root), clean_feed(raw)).write.parquet(folder)
+    st.write_event_store(spark.read.parquet(folder), store_root)
+
+
 def analysed_store(spark: SparkSession, tables: str, store_root: str) -> DataFrame:
     """The store tables plus every game written under store_root."""
     base = event_store(spark, tables)

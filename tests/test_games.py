@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clockline.operators.possessions import possession_log
-from clockline.operators.refresh import refresh_preview
+from clockline.operators.possessions import hold_or_shoot, possession_log
+from clockline.operators.refresh import merged_games, refresh_preview
+from clockline.operators.series import playoff_series
 from clockline.operators.shot_quality import shot_quality
 from clockline.operators.strength import game_results, least_squares_ratings, team_strength_ratings
 from clockline.plans import games
@@ -138,3 +139,54 @@ def test_a_shot_is_not_judged_by_its_own_game(spark):
     assert first[4].make_probability != changed[4].make_probability
     assert all(r.make_probability is None for r in shot_quality(shots(odd)).collect())
     assert shot_quality(events(spark, []).where(F.lit(False))).count() == 0
+
+
+def test_hold_or_shoot(spark):
+    def score(number, left, home, away, **more):
+        return ball(number, "", left, "period", score_home_ff=home, score_away_ff=away, **more)
+
+    rows = [
+        # Early: h shoots at 30 s, v answers, h has one more turn; h gains 2 - 3 net.
+        score(1, 60.0, 10.0, 10.0), ball(2, "v", 50.0, score_home_ff=10.0, score_away_ff=10.0), ball(3, "h", 30.0), ball(3, "h", 30.0), ball(4, "v", 15.0), ball(5, "h", 2.0), score(6, 0.0, 12.0, 13.0),
+        # Held: v loses the ball at 4 s.
+        score(1, 60.0, 1.0, 0.0, period=2), ball(2, "v", 4.0, "Turnover", period=2), score(3, 0.0, 1.0, 0.0, period=2),
+        # No known score before the decision.
+        ball(1, "v", 4.0, period=3), score(3, 0.0, 1.0, 0.0, period=3),
+    ]
+    got = {r.choice: tuple(r)[1:] for r in hold_or_shoot(events(spark, rows)).collect()}
+    assert got == {"early": (1, -1.0, 0.0, 1.0), "held": (1, 0.0, 0.0, 0.0)}
+
+
+def test_series_stand_before_each_game(spark):
+    def listed(number, date, match, year=2024, kind="Playoffs"):
+        return (year, kind, str(42300000 + number), date, match)
+
+    listing = spark.createDataFrame([
+        listed(1, "2024-04-20", "AAA vs. BBB"), listed(1, "2024-04-20", "BBB @ AAA"), listed(2, "2024-04-22", "BBB @ AAA"),
+        listed(3, "2024-04-25", "BBB vs. AAA"), listed(4, "2024-04-27", "AAA @ BBB"), listed(5, "2024-04-21", "AAA vs. CCC"),
+        listed(6, "2024-05-01", "AAA vs. BBB"), listed(6, "2024-05-02", "AAA vs. BBB"),  # rows that disagree
+        listed(7, "2024-13-01", "AAA vs. BBB"), listed(8, "2024-05-03", "AAA - BBB"), listed(9, "2024-05-03", "AAA vs. AAA"),
+        listed(10, "2024-01-03", "AAA vs. BBB", kind="Regular Season"), (2024, "Playoffs", None, "2024-05-03", "AAA vs. BBB"),
+    ], "playoff_year long, season_type string, GAME_ID string, GAME_DATE string, MATCHUP string")
+
+    def played(number, home, away, period=4, left=0.0):
+        return ball(9, "", left, "period", game_id=f"00{42300000 + number}", period=period, score_home_ff=home, score_away_ff=away)
+
+    store = events(spark, [played(1, 90.0, 80.0), played(2, 70.0, 75.0), played(3, 99.0, 98.0, left=4.0), played(5, 1.0, 2.0, period=3)])
+    got = {int(r.game_id) - 42300000: tuple(r)[3:] for r in playoff_series(listing, store).collect()}
+    assert got == {
+        1: ("AAA", "BBB", 1, 90.0, 80.0, 0, 0), 2: ("AAA", "BBB", 2, 70.0, 75.0, 1, 0), 3: ("BBB", "AAA", 3, None, None, 1, 1),
+        4: ("BBB", "AAA", 4, None, None, 1, 1), 5: ("AAA", "CCC", 1, None, None, 0, 0),
+    }
+
+
+def test_late_actions_complete_a_game(spark):
+    def row(number, home=None, text="old", game="0042300001", filled=None):
+        return {"game_id": game, "action_number": number, "score_home": home, "score_home_ff": filled, "description": text}
+
+    stored = events(spark, [row(1, 2.0), row(3, None), row(3, None), row(None), row(1, game="0042300002", filled=7.0)])
+    feed = events(spark, [row(2, 5.0, "new"), row(2, 5.0, "new"), row(None, None, "new"), row(1, game="0042300003")])
+    once = merged_games(stored, feed)
+    got = sorted((r.action_number or 99, r.description, r.score_home_ff) for r in once.collect())
+    assert got == [(1, "old", 2.0), (2, "new", 5.0), (2, "new", 5.0), (3, "old", 5.0), (3, "old", 5.0), (99, "new", 5.0)]
+    assert sorted(map(str, merged_games(once, feed).collect())) == sorted(map(str, once.collect()))
