@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clockline.llm.arrays import list_column, ranges, slices, text_bytes
-from clockline.llm.vocabulary import byte_bpe_ids, with_end
+from clockline.llm.vocabulary import byte_bpe_ids, forget_chunks, with_end
 
 #: Text bytes packed together. One shard leaves at most a few sequences unfilled out of thousands.
 SHARD_BYTES = 48 << 20
@@ -67,7 +67,7 @@ def piece_lengths(counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return pieces, lengths
 
 
-def _pack(batches: Iterator[pa.RecordBatch], model: bytes, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], model: bytes, end_id: int, capacity: int, keep_chunks: bool) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
     packer, shard = SquaresPacker(capacity), TaskContext.get().partitionId() << 32
@@ -82,22 +82,26 @@ def _pack(batches: Iterator[pa.RecordBatch], model: bytes, end_id: int, capacity
             [batch.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(begin), pa.array(lengths), pa.array(shard + numbers), pa.array(offsets), list_column(ids, lengths)],
             ["doc_id", "piece", "start", "length", "sequence_id", "offset", "ids"],
         )
+    if not keep_chunks:
+        forget_chunks()
 
 
-def pack_documents(docs: DataFrame, model: bytes, end_id: int, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, model: bytes, end_id: int, capacity: int = 2048, keep_chunks: bool = True) -> DataFrame:
     """Encode and pack (doc_id, text, ...): one row per piece with its token ids and its place.
 
     Documents are dealt evenly over shards of about SHARD_BYTES of text, each
     packed by one task that streams over its rows. A null text is an empty one
     (the end id alone); repeated rows and null ids are packed like any other.
-    Other columns are ignored, and an empty table gives no pieces.
+    Other columns are ignored, and an empty table gives no pieces. Workers
+    remember encoded chunks from task to task; without `keep_chunks` they free
+    that memory after each, for jobs that follow on the same executors.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, round(size / SHARD_BYTES))
     return (
         docs.select("doc_id", "text")
         .repartition(shards, F.xxhash64("doc_id", "text"))
-        .mapInArrow(partial(_pack, model=model, end_id=end_id, capacity=capacity), PIECES)
+        .mapInArrow(partial(_pack, model=model, end_id=end_id, capacity=capacity, keep_chunks=keep_chunks), PIECES)
     )
 
 

@@ -113,6 +113,12 @@ def _byte_bpe(model: bytes) -> ChunkEncoder:
     return ChunkEncoder(encode)
 
 
+def forget_chunks() -> None:
+    """Free the memory of chunks encoded so far in this process, which Spark keeps for the tasks of other jobs."""
+    _byte_bpe.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def byte_bpe_ids(model: bytes, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts end to end by a byte-level BPE tokenizer file, and how many each text has."""
     cuts = white_space_cuts(data, starts)
