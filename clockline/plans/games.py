@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clockline.operators import possessions, refresh, series, shot_quality, strength
+from clockline.operators import matching, possessions, refresh, series, shot_quality, strength, win_chances
 from clockline.operators.cleaning import normalize_feed
-from clockline.operators.outcomes import regulation_filter
+from clockline.operators.outcomes import labelled_shots, regulation_filter
 from clockline.plans.tables import event_store, read_table
 
 
@@ -38,3 +38,13 @@ def hold_or_shoot(spark: SparkSession, tables: str) -> DataFrame:
 def playoff_series(spark: SparkSession, tables: str) -> DataFrame:
     """Every listed playoff game in its series."""
     return series.playoff_series(read_table(spark, tables, "game_listing"), event_store(spark, tables))
+
+
+def matched_shot_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """Do window shots still gain more when compared with late shots in like situations of the same game?"""
+    return matching.matched_shot_comparison(labelled_shots(event_store(spark, tables)))
+
+
+def win_probability_model(spark: SparkSession, tables: str) -> DataFrame:
+    """The home side's chance of winning at every stored action, judged by other games."""
+    return win_chances.win_probability(event_store(spark, tables))
