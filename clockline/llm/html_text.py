@@ -8,6 +8,7 @@ text, aligns the cells of tables, and skips what a page does not show.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html import unescape
 
@@ -41,7 +42,9 @@ PLACES = dict.fromkeys("tbody thead tfoot caption colgroup".split(), ("table",))
 FRAME = set("table tbody thead tfoot colgroup tr".split())
 DEEPEST = 200
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
+MARKUP = re.compile(r"<(?:!--|(/?)(?=([a-zA-Z]))|[!?/])")
+REST_OF_TAG = re.compile(r"([^\s/>\"']++)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>")
+TAG_SIGNS = re.compile(r"[>\"']")
 ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+)))?")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 
@@ -68,15 +71,57 @@ class Node:
             self.start = int(number[1])
 
 
+class Markup:
+    """Reads a page tag by tag, in time in proportion to its length, however broken it is."""
+
+    def __init__(self, html: str):
+        self.html, self.last = html, html.rfind(">")
+        self.places: list[int] = []
+        self.endless = [False]
+
+    def next(self, at: int) -> tuple[int, int, str, str, str] | None:
+        """The first tag or comment from `at` on: start, end, "/" of an end tag, name (none for comments), attributes.
+
+        What begins like a tag but never ends is text.
+        """
+        while found := MARKUP.search(self.html, at):
+            start, at = found.span()
+            if found[0] == "<!--":
+                end = self.html.find("-->", at)
+                return start, end + 3 if end >= 0 else len(self.html), "", "", ""
+            if at > self.last:
+                continue
+            if found[2] and not self.endless[bisect_left(self.places, at)]:
+                if rest := REST_OF_TAG.match(self.html, at):
+                    return start, rest.end(), found[1], rest[1].lower(), rest[2]
+                self.find_endless(at)
+            if found[1] or not found[2]:  # an end tag with a stray quote, or a declaration
+                return start, self.html.index(">", at) + 1, "", "", ""
+        return None
+
+    def find_endless(self, start: int) -> None:
+        """Note for each quote and `>` from `start` on whether a tag that meets it first never ends.
+
+        One pass from the end of the page backwards: a quote leads to what follows its partner.
+        """
+        signs = [(m.start(), m[0]) for m in TAG_SIGNS.finditer(self.html, start)]
+        self.places, self.endless = [place for place, _ in signs], [True] * (len(signs) + 1)
+        partner: dict[str, int] = {}
+        for i in range(len(signs) - 1, -1, -1):
+            sign = signs[i][1]
+            self.endless[i] = sign != ">" and (sign not in partner or self.endless[partner[sign] + 1])
+            partner[sign] = i
+
+
 def parse(html: str) -> Node:
     """The page as a tree, with implied end tags supplied. Elements nested deeper than DEEPEST become siblings."""
     root = Node("html")
-    stack, at = [root], 0
-    while found := TOKEN.search(html, at):
-        if found.start() > at:
-            add(stack, unescape(html[at : found.start()]))
-        at = found.end()
-        closing, tag, attributes = found[1], (found[2] or "").lower(), found[3] or ""
+    stack, at, page = [root], 0, Markup(html)
+    while found := page.next(at):
+        start, end, closing, tag, attributes = found
+        if start > at:
+            add(stack, unescape(html[at:start]))
+        at = end
         if not tag:
             continue
         if closing:

@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -232,6 +233,20 @@ def test_no_text_of_a_table_is_lost(page, text):
     assert html_text.html_to_text(page) == text
 
 
+@pytest.mark.parametrize("unit", ["<a ", '<a "', "<a '\"", "<!", "</a ", '<a x="', "<", '<a b="c" ', "<p title='\"' <i \""])
+def test_time_for_a_broken_page_grows_with_its_length(unit):
+    started = time.process_time()
+    html_text.html_to_text(unit * (1_000_000 // len(unit)))
+    assert time.process_time() - started < 20  # hours, if each tag were followed to the end of the page
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ('a <b c="d>e</b> f', 'a <b c="d>e f'), ("1 < 2 <b>x</b> <i", "1 < 2 x <i"), ("a</b\">c", "ac"), ("a<!-- <b> --!>c", "a"), ("a<!x <b>c", "ac"), ("a<i<!-- b", "a<i"),
+])
+def test_tags_that_never_end_are_text(page, text):
+    assert html_text.html_to_text(page) == text
+
+
 def vectors(spark):
     draw = np.random.default_rng(5)
     base = draw.normal(size=(12, 8))
