@@ -27,8 +27,8 @@ SHARD_ROWS, VISIT_ROWS = 16384, 8192
 DEGREE, BUILD_WIDTH = 12, 32
 #: Share of its partners that a vector finds on average in the audit, and the vectors looked at for each size of group.
 AUDIT_RECALL, AUDIT_ROWS = 0.99, 128
-#: A beam as wide as this share of the graph costs more than comparing with every vector.
-WIDEST = 1 / 64
+#: Wider beams than this, or than this share of a large graph, cost more than comparing with every vector.
+WIDEST, WIDEST_SHARE = 64, 1 / 64
 
 
 def beam(graph: np.ndarray, vectors: np.ndarray, asked: np.ndarray, entry: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,6 +134,10 @@ class SmallWorld:
             entry = beam(graph, self.vectors, asked, entry, 4)[0][:, :1]
         return entry
 
+    @property
+    def widest(self) -> float:
+        return max(WIDEST, WIDEST_SHARE * len(self.vectors))
+
     def links(self, asked: np.ndarray, least: float, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (row of asked, node) with similarity of about `least` or more."""
         out, size = [(np.zeros(0, int), np.zeros(0, int))], len(self.vectors)
@@ -141,7 +145,7 @@ class SmallWorld:
         if size > 2 * DEGREE:  # else hardly a graph
             entry = np.full((len(asked), 1), np.flatnonzero(self.layers[0][:, 0] >= 0)[0])
         while len(rows):
-            if size <= 2 * DEGREE or width > WIDEST * size:
+            if size <= 2 * DEGREE or width > self.widest:
                 out += [(rows[begin + r], c) for begin, near in self.scan(asked[rows], least) for r, c in [np.nonzero(near)]]
                 break
             wide, left = width, []
@@ -170,17 +174,24 @@ class SmallWorld:
         The graph's own vectors and `guests`, which it does not hold, are
         judged apart, and so are members of small and of large groups: none
         can make up for what others miss. A vector is no partner of itself.
+        Vectors are drawn until AUDIT_ROWS members of the smallest groups are
+        found, or none are left.
         """
         samples, draw = [], np.random.default_rng(11)
         for asked, own in ((self.vectors, 1), (guests.astype(np.float32), 0)):
-            partners = np.concatenate([np.zeros(0, int), *(near.sum(1) for _, near in self.scan(asked, least))]) - own
+            drawn, partners = draw.permutation(len(asked)), np.zeros(0, int)
+            for _, near in self.scan(asked[drawn], least):
+                partners = np.r_[partners, near.sum(1) - own]
+                if ((partners > 0) & (partners < 4)).sum() >= AUDIT_ROWS:
+                    break
             size = np.where(partners > 0, np.log2(np.maximum(partners, 1)) // 2, -1)
             for group in np.unique(size[size >= 0]):
-                sample = draw.permutation(np.flatnonzero(size == group))[:AUDIT_ROWS]
-                samples.append((asked[sample], partners[sample], sample if own else np.full(len(sample), -1)))
+                sample = np.flatnonzero(size == group)[:AUDIT_ROWS]
+                place = drawn[sample]
+                samples.append((asked[place], partners[sample], place if own else np.full(len(sample), -1)))
         width = 16
         for asked, partners, place in samples:
-            while width <= WIDEST * len(self.vectors):
+            while width <= self.widest:
                 a, b = self.links(asked, least, width)
                 found = np.bincount(a[place[a] != b], minlength=len(asked))
                 if np.minimum(found / partners, 1).mean() >= AUDIT_RECALL:

@@ -280,6 +280,23 @@ def test_a_large_group_does_not_hide_the_lost_links_of_small_ones():
     assert (np.bincount(a, minlength=len(x)) == (x @ x.T >= 0.93).sum(1)).all()
 
 
+def test_the_graph_alone_finds_the_links(monkeypatch):
+    draw = np.random.default_rng(9)
+    x = draw.normal(size=(3000, 32))
+    x[1000:2000] = x[:1000] + draw.normal(size=(1000, 32)) * 0.1
+    x[2950:] = x[2949] + draw.normal(size=(50, 32)) * 0.05
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    for part in (x, x[900:1100], x[2800:]):
+        graph = near_vectors.SmallWorld(part)
+        width = graph.audited_width(0.93, part[:0])
+        assert width <= graph.widest
+        with monkeypatch.context() as patch:
+            patch.setattr(graph, "scan", None)  # no exact comparison from here on
+            a, b = graph.links(part, 0.93, width)
+        linked = part @ part.T >= 0.93
+        assert len({*zip(a[linked[a, b]], b[linked[a, b]])}) - len(part) >= 0.99 * (linked.sum() - len(part))
+
+
 def test_near_vectors_meet_across_shards(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "SHARD_ROWS", 70)
     monkeypatch.setattr(near_vectors, "VISIT_ROWS", 90)
