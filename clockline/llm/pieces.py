@@ -93,8 +93,10 @@ class PieceModel:
 
         self.library = SentencePieceProcessor(model_proto=model)
         parts = list(_fields(model))
-        rules = dict(_fields(next((v for k, v in parts if k == 3), b"")))
+        rules = dict(_fields(b"".join(v for k, v in parts if k == 3)))  # parts of one message add up
         self.map = CharacterMap(rules.get(2, b""))
+        # Texts reach the encoder mapped. An empty map added to the model keeps the library from mapping them again.
+        self.plain = SentencePieceProcessor(model_proto=model + b"\x1a\x02\x12\x00") if self.map.units else self.library
         if not rules.get(3, 1) or rules.get(4, 1) or not rules.get(5, 1):
             raise ValueError("only models with a dummy prefix, escaped spaces and all spaces kept are supported")
         pieces = [dict(_fields(v)) for k, v in parts if k == 1]
@@ -110,19 +112,19 @@ class PieceModel:
 
     def _encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # The library itself puts a space before each chunk: leave one out. It gives nothing for a space alone.
-        ids = self.library.encode([c[1:] for c in chunks], num_threads=1)
+        ids = self.plain.encode([c[1:] for c in chunks], num_threads=1)
         ids = [i or [self.library.piece_to_id(SPACE)] for i in ids]
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter((x for i in ids for x in i), np.int32, int(counts.sum())), counts
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts end to end, ids per text, and each id's first byte in its source text."""
-        origins = None
+        origins, source = None, text_bytes(texts)[1]
+        full = source[1:] > source[:-1]  # also of texts that map to nothing, which become a single space
         if self.map.units:
             mapped = [self.map.normalise(t or "") for t in texts.to_pylist()]
-            texts, origins = pa.array([m[0] for m in mapped]), [m[1] for m in mapped]
+            texts, origins = pa.array([m[0] for m in mapped], pa.string()), [m[1] for m in mapped]
         data, starts = text_bytes(texts)
-        full = starts[1:] > starts[:-1]
         # One space before each text that is not empty, as the model's dummy prefix.
         data = np.insert(data, starts[:-1][full], 0x20)
         starts = starts + np.r_[0, np.cumsum(full)]

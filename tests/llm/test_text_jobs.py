@@ -167,10 +167,32 @@ def test_pieces_equal_the_library_and_cover_the_source(documents):
         assert row.text == library.decode(library.encode(texts[row.doc_id]))
 
 
-def test_character_map_takes_the_longest_prefix():
-    # A made-up trie is beyond a test's size: without one, text and offsets pass unchanged.
-    text, origin = pieces.CharacterMap(b"").normalise("aé")
-    assert (text, origin.tolist()) == ("aé", [0, 1, 2, 3])
+def message(number: int, data: bytes) -> bytes:
+    """A protocol-buffer field that holds `data`."""
+    size, rest = b"", len(data)
+    while rest > 127:
+        size, rest = size + bytes([rest & 127 | 128]), rest >> 7
+    return bytes([number << 3 | 2]) + size + bytes([rest]) + data
+
+
+def test_pieces_of_a_model_with_a_character_map():
+    from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
+
+    # The library's own compatibility map, added to a model that has none.
+    rules = dict(pieces._fields(dict(pieces._fields(SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()))[3]))
+    model = tokenizer_file("piece_bpe_32k.model") + message(3, message(2, rules[2]))
+    signs = ["ｱ", "ﾞ", "ﬁ", "é", "e\u0301", "\u200b", " ", "  ", "\u3000", "the ", "\t", "\r\n", "①", "㌔", "▁", "\x01", "\x7f", "½", "한", "\u1112", "\u1161", "中", "😀", "x"]
+    draw = np.random.default_rng(8)
+    texts = ["", None, "\x7f", "", *("".join(draw.choice(signs, n)) for n in draw.integers(0, 12, 5000))]
+    known = pieces.piece_model(model)
+    ids, counts, starts = known.ids(pa.array(texts))
+    ends = np.cumsum(counts)
+    assert [ids[e - n : e].tolist() for e, n in zip(ends, counts)] == SentencePieceProcessor(model_proto=model).encode([t or "" for t in texts])
+    for text, end, n in zip(texts, ends, counts):
+        own = starts[end - n : end]
+        assert (np.diff(own) >= 0).all() and (own <= len((text or "").encode())).all()
+    mapped, origin = known.map.normalise("aﬁ中")
+    assert (mapped, origin.tolist()) == ("afi中", [0, 1, 1, 4, 5, 6, 7])
 
 
 def test_packing_leaves_no_gaps_and_wastes_little(documents):
