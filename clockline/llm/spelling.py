@@ -129,7 +129,8 @@ def near_words(words: DataFrame) -> DataFrame:
         keyed = words.mapInArrow(lambda batches, own=as_pivots: _keys(batches, often, own), schema)
         sides.append(keyed.select(F.explode("keys").alias("key"), F.col("word").alias(name), F.col("n").alias(f"{name}_n"), F.col("third").alias(f"{name}_third")))
     # The word whose third pair is rarer brings the pivots; the other word's rare pairs then include them.
-    met = sides[0].join(sides[1], "key").where("a_third <= b_third and a != b and levenshtein(a, b, 1) = 1")
+    # Keys take far more room than Spark expects from the size of the words: neither side may be gathered for a broadcast.
+    met = sides[0].join(sides[1].hint("merge"), "key").where("a_third <= b_third and a != b and levenshtein(a, b, 1) = 1")
     first = F.col("a") < F.col("b")
     either = lambda x, y: F.when(first, F.col(x)).otherwise(F.col(y))
     return met.select(either("a", "b").alias("a"), either("a_n", "b_n").alias("a_n"), either("b", "a").alias("b"), either("b_n", "a_n").alias("b_n")).distinct()
@@ -140,7 +141,7 @@ def _roots(forms: DataFrame, largest: int) -> DataFrame:
     roots, reach = forms.select("word", F.col("form").alias("root")), 1
     while RATIO**reach <= largest:  # counts grow RATIO-fold with each link
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        roots = saved(roots.join(ahead, "root", "left").select("word", F.coalesce("further", "root").alias("root")), "roots")
+        roots = saved(roots.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root")), "roots")
         reach *= 2
     return roots
 
@@ -161,10 +162,10 @@ def spelling_forms(documents: DataFrame) -> DataFrame:
     best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("n"), "near")).alias("best"))
     right = -F.col("best.n") >= RATIO * F.col("n")
     known = saved(
-        words.join(best, "word", "left").select(
+        words.join(best.hint("merge"), "word", "left").select(
             "word", F.when(right, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(right, -F.col("best.n")).alias("form_n")
         ),
         "forms",
     )
     roots = _roots(known.where("form is not null"), words.agg(F.max("n")).first()[0] or 0)
-    return known.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return known.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

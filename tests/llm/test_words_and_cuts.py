@@ -57,6 +57,11 @@ def test_spelling_forms_equal_all_pairs(texts):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_no_join_of_words_gathers_a_side(texts):
+    plan = spelling.near_words(spelling.word_counts(texts))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_roots_follow_long_chains(spark):
     forms = spark.createDataFrame([(f"w{i}", f"w{i + 1}") for i in range(9)], "word string, form string")
     assert {r.root for r in spelling._roots(forms, 10**10).collect()} == {"w9"}
