@@ -34,7 +34,13 @@ def conform_schema(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def union_shards(spark: SparkSession, tables: str) -> DataFrame:
-    """Both store tables stacked by column name, with Game_ID kept apart from game_id."""
+    """Both store tables stacked by column name, with Game_ID kept apart from game_id.
+
+    The two names differ by case only, so the result belongs to a session that
+    tells them apart: only there can such a table be written and read again.
+    """
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.caseSensitive", True)
     return _union(read_table(spark, tables, "stored_events"), read_table(spark, tables, "legacy_events"))
 
 

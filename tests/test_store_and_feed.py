@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clockline.operators.cleaning import clean_feed
 from clockline.operators.quality import duplicate_action_keys, duplicate_feed_rows, listing_anomalies
+from clockline.plans import analysis
 from clockline.schemas import EVENT_COLUMNS
 from clockline.sources import feed as fd
 from clockline.sources import store as st
@@ -29,6 +30,15 @@ def test_write_replaces_only_written_games(spark, scratch):
     assert counts == {"0042400101": 18, "0040900101": 1}
 
 
+def test_stacked_tables_can_be_written(spark, sf001, scratch):
+    stacked = analysis.union_shards(spark, sf001)
+    stacked.write.parquet(f"{scratch}/stacked")
+    back = stacked.sparkSession.read.parquet(f"{scratch}/stacked")
+    assert back.columns == [*EVENT_COLUMNS, "Game_ID"] and back.exceptAll(stacked).isEmpty()
+    assert back.count() == stacked.count() == back.where("game_id is null").count() + back.where("Game_ID is null").count()
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
 def test_bulk_load_appends(spark, scratch):
     root = os.path.join(scratch, "bulk")
     events = clean_feed(raw_rows(spark, GOLDEN))
