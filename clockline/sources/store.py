@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import io
 import re
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from functools import reduce
 from urllib.parse import quote
 
@@ -39,6 +40,10 @@ _SEASON_DIR = r"(?:Season|playoff_year)=([^/]+)"
 _GAME_DIR = r"(?i)game_id=([^/]+)"
 _SCHEME = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
+#: Writer options for one small file per game. On local disks, Hadoop by default writes a checksum file beside
+#: each file and starts a process for every permission it sets, which takes longer than the rows. Other storage ignores them.
+SMALL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 PROBE_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -67,6 +72,7 @@ def write_event_store(events: DataFrame, root: str) -> None:
         .withColumnRenamed("game_id", "Game_ID")
         .hint("rebalance", *STORE_KEYS)
         .write.partitionBy(*STORE_KEYS)
+        .options(**SMALL_FILES)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(root)
@@ -102,12 +108,26 @@ def _store_schema() -> T.StructType:
     )
 
 
+@contextmanager
+def listing_by_season(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, tables are listed with one task per season, not with one job per season and one task per game."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def read_event_store(spark: SparkSession, root: str) -> DataFrame:
     """Read a store written by write_event_store, keys from the folders, ids kept as text.
 
     Only '*.parquet' files are read, so a leftover partial write of another writer is ignored.
     """
-    df = spark.read.schema(_store_schema()).option("basePath", root).option("pathGlobFilter", "*.parquet").parquet(root)
+    reader = spark.read.schema(_store_schema()).option("basePath", root).option("pathGlobFilter", "*.parquet")
+    with listing_by_season(spark):
+        df = reader.parquet(root)
     return df.withColumnRenamed("Game_ID", "game_id").select(*EVENT_COLUMNS)
 
 

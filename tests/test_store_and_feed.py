@@ -30,6 +30,15 @@ def test_write_replaces_only_written_games(spark, scratch):
     assert counts == {"0042400101": 18, "0040900101": 1}
 
 
+def test_a_stored_game_is_one_file_and_reading_changes_no_setting(spark, scratch):
+    root, setting = os.path.join(scratch, "store"), "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    before = spark.conf.get(setting)
+    st.write_event_store(clean_feed(raw_rows(spark, GOLDEN)), root)
+    files = [name for _, _, names in os.walk(root) for name in names if "part-" in name]
+    assert len(files) == 2 and st.read_event_store(spark, root).count() == len(GOLDEN)
+    assert spark.conf.get(setting) == before
+
+
 def test_stacked_tables_can_be_written(spark, sf001, scratch):
     stacked = analysis.union_shards(spark, sf001)
     stacked.write.parquet(f"{scratch}/stacked")
