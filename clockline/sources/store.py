@@ -5,6 +5,9 @@ keep the season and game only in the folder names (Spark partition columns).
 Files of the older per-game writer carry all columns inside the file, in one of
 two schemas (DOUBLE or BIGINT scores, with or without shot_distance).
 
+The streaming ingest keeps its store by batch instead (write_event_batch): a
+folder per batch, with the newest rows of every game that the batch touched.
+
 read_event_store is the fast path for stores written here. scan_event_store
 reads any mix: shard_health lists and probes the files inside Spark tasks, each
 schema variant is read with one scan of the folder and an explicit schema,
@@ -32,6 +35,8 @@ from clockline.operators.conform import conform_schema
 from clockline.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 STORE_KEYS = ["Season", "Game_ID"]
+# Folder column of tables written by batch.
+BATCH = "_batch"
 SCORE_COLUMNS = ["score_home", "score_away", "score_home_ff", "score_away_ff"]
 # Schema of the data columns inside files written by write_event_store.
 STORE_FILE_SCHEMA = T.StructType([f for f in EVENT_SCHEMA.fields if f.name not in ("game_id", "Season")])
@@ -79,6 +84,36 @@ def write_event_store(events: DataFrame, root: str) -> None:
     )
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch of a table; a replayed batch replaces its own folder only."""
+    (
+        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        .write.partitionBy(BATCH)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .parquet(path)
+    )
+
+
+def write_event_batch(events: DataFrame, root: str, batch_id: int) -> None:
+    """Write all rows of the games in `events`, which from now on replace those of earlier batches.
+
+    Files hold many games each, so the cost follows the rows, not the games.
+    """
+    write_batch(events.select(*EVENT_COLUMNS).withColumnRenamed("game_id", "Game_ID"), root, batch_id)
+
+
+def read_event_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The event rows of one batch."""
+    return spark.read.schema(_store_schema()).parquet(f"{root.rstrip('/')}/{BATCH}={batch_id}").withColumnRenamed("Game_ID", "game_id").select(*EVENT_COLUMNS)
+
+
+def newest_batch(rows: DataFrame, game: str = "game_id") -> DataFrame:
+    """Each game's rows from the newest batch that has any."""
+    newest = rows.groupBy(game).agg(F.max(BATCH).alias(BATCH))
+    return rows.join(newest, [game, BATCH], "left_semi").drop(BATCH)
+
+
 def append_by_season(events: DataFrame, root: str) -> None:
     """Bulk load: append event rows to a folder partitioned by Season only.
 
@@ -121,13 +156,15 @@ def listing_by_season(spark: SparkSession) -> Iterator[None]:
 
 
 def read_event_store(spark: SparkSession, root: str) -> DataFrame:
-    """Read a store written by write_event_store, keys from the folders, ids kept as text.
+    """Read a store written by write_event_store or write_event_batch, ids kept as text.
 
     Only '*.parquet' files are read, so a leftover partial write of another writer is ignored.
     """
     reader = spark.read.schema(_store_schema()).option("basePath", root).option("pathGlobFilter", "*.parquet")
     with listing_by_season(spark):
         df = reader.parquet(root)
+    if BATCH in df.columns:
+        df = newest_batch(df, "Game_ID")
     return df.withColumnRenamed("Game_ID", "game_id").select(*EVENT_COLUMNS)
 
 

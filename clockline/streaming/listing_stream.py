@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clockline.operators import catalog as ct
 from clockline.params import DEFAULT_SEASONS, SeasonRange
+from clockline.sources.store import BATCH, write_batch
 from clockline.sources.workspace import raise_unless_missing
-from clockline.streaming.feed_stream import BATCH, DRAIN, _write_batch
+from clockline.streaming.feed_stream import DRAIN
 
 CATALOG_SCHEMA = "playoff_year long, game_id string, _batch long"
 STATUS_SCHEMA = "playoff_year long, game_id string, status string, feed_rows long, _batch long"
@@ -36,9 +37,9 @@ def listing_handler(spark: SparkSession, catalog_table: str, status_table: str,
         games = ct.game_catalog(batch, seasons).join(known, ct.GAME_KEYS, "left_anti").persist()
         try:
             if not games.isEmpty():
-                _write_batch(ct.game_status(games, stored, counts), status_table, batch_id)
+                write_batch(ct.game_status(games, stored, counts), status_table, batch_id)
                 # The catalog last: a game counts as known once its status is there.
-                _write_batch(games, catalog_table, batch_id)
+                write_batch(games, catalog_table, batch_id)
         finally:
             games.unpersist()
 

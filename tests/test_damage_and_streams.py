@@ -117,3 +117,16 @@ def test_a_late_row_can_take_back_a_games_only_shot(spark, raw_schema, scratch):
     assert fs.read_period_ends(spark, tables.period_ends).count() == 1
     assert read_event_store(spark, tables.events).count() == 2
     assert len([f for f in os.listdir(tables.landing) if f.startswith(fs.BUCKET)]) == 1
+
+
+def test_files_of_a_streamed_store_do_not_grow_with_its_games(spark, raw_schema, scratch):
+    tables = fs.GameTables(*(f"{scratch}/{n}" for n in ("landing", "events", "ends", "swings")))
+    handle = fs.game_upsert_handler(spark, tables, raw_schema)
+    games = [f"00423{n:05d}" for n in range(40)]
+    handle(frame(spark, raw_schema, [action(1, "PT11M00.00S", "0", "0", game=g) for g in games]), 0)
+    handle(frame(spark, raw_schema, [action(2, "PT10M00.00S", "2", "0", hours=9, game=games[0])]), 1)
+    files = [f for _, _, names in os.walk(tables.events) for f in names if f.endswith(".parquet")]
+    assert len(files) < len(games) / 2
+    stored = read_event_store(spark, tables.events)
+    assert stored.count() == len(games) + 1
+    assert {r.score_home_ff for r in stored.where(F.col("game_id") == games[0]).collect()} == {0.0, 2.0}
