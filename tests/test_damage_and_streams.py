@@ -130,3 +130,16 @@ def test_files_of_a_streamed_store_do_not_grow_with_its_games(spark, raw_schema,
     stored = read_event_store(spark, tables.events)
     assert stored.count() == len(games) + 1
     assert {r.score_home_ff for r in stored.where(F.col("game_id") == games[0]).collect()} == {0.0, 2.0}
+
+
+def test_period_ends_come_from_written_rows_not_from_cached_ones(spark, raw_schema, scratch, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    def refuse(*_):
+        raise MemoryError("rows of a batch must not be cached")
+
+    monkeypatch.setattr(DataFrame, "persist", refuse)
+    tables = fs.GameTables(*(f"{scratch}/{n}" for n in ("landing", "events", "ends")))
+    handle = fs.game_upsert_handler(spark, tables, raw_schema)
+    handle(frame(spark, raw_schema, [action(1, "PT11M00.00S", "3", "1")]), 0)
+    assert [r.end_home for r in fs.read_period_ends(spark, tables.period_ends).collect()] == [3.0]
