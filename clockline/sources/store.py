@@ -99,6 +99,7 @@ def write_event_batch(events: DataFrame, root: str, batch_id: int) -> None:
     """Write all rows of the games in `events`, which from now on replace those of earlier batches.
 
     Files hold many games each, so the cost follows the rows, not the games.
+    Only read_event_store leaves out the rows replaced; other readers see them too.
     """
     write_batch(events.select(*EVENT_COLUMNS).withColumnRenamed("game_id", "Game_ID"), root, batch_id)
 

@@ -139,3 +139,16 @@ def test_empty_tables_give_empty_results(spark, texts):
     models = language.fit_languages(none.selectExpr("doc_id", "text", "'en' as lang"))
     assert language.identify_language(none, models).count() == 0
     assert {r.lang_pred for r in language.identify_language(texts, models).collect()} == {"und"}
+
+
+def test_every_labelled_text_counts_in_the_models_and_their_limits(spark, monkeypatch):
+    # Made-up words, each in one text only.
+    rows = [(i, "".join(chr(97 + int(d)) for d in f"{i * 7919:07d}") + " word", "xy"[i % 2]) for i in range(300)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = []
+    tune = language.LanguageModels.tune
+    monkeypatch.setattr(language.LanguageModels, "tune", lambda models, rows: (judged.append(rows.count()), tune(models, rows)))
+    models = language.fit_languages(texts)
+    whole = language.LanguageModels(language.ngram_counts(texts).toArrow())
+    assert all(np.array_equal(a.totals, b.totals) for a, b in zip(models.levels, whole.levels))
+    assert judged == [300] and np.isfinite(models.limits).all()
