@@ -1,6 +1,7 @@
 """Spelling variants, language models and fill-in-the-middle examples on made-up rows with odd ones among them."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -152,3 +153,31 @@ def test_every_labelled_text_counts_in_the_models_and_their_limits(spark, monkey
     whole = language.LanguageModels(language.ngram_counts(texts).toArrow())
     assert all(np.array_equal(a.totals, b.totals) for a, b in zip(models.levels, whole.levels))
     assert judged == [300] and np.isfinite(models.limits).all()
+
+
+def test_known_chunks_take_little_memory():
+    from clockline.llm.vocabulary import ChunkEncoder
+
+    asked = []
+
+    def lengths(chunks):
+        asked.append(len(chunks))
+        return np.array([len(c) for c in chunks], np.int32), np.ones(len(chunks), np.int64)
+
+    words = [b"%07d" % i for i in range(100_000)] + [b"a longer one", b"0000001"]
+    data, cuts = np.frombuffer(b"".join(words), np.uint8), np.r_[0, np.cumsum([len(w) for w in words])]
+    encoder = ChunkEncoder(lengths)
+    tracemalloc.start()
+    try:
+        for _ in range(2):
+            ids, counts = encoder(data, cuts)
+            assert ids.tolist() == [len(w) for w in words] and (counts == 1).all()
+        del ids, counts
+        assert tracemalloc.get_traced_memory()[0] < 40 * len(words)
+    finally:
+        tracemalloc.stop()
+    assert asked == [100_001]  # the second time every chunk was known
+    small = ChunkEncoder(lengths, limit_bytes=1000)
+    for _ in range(2):
+        assert small(data, cuts)[0].tolist() == [len(w) for w in words]
+    assert len(small.known) == 100_001  # forgotten before the second time, not added to
