@@ -100,6 +100,14 @@ def clean_feed(raw: DataFrame) -> DataFrame:
     return with_clock_seconds(filled).select(*EVENT_COLUMNS)
 
 
+def clean_games(raw: DataFrame) -> DataFrame:
+    """clean_feed with the rows of each game in one partition, ready to be stored by game.
+
+    The scores are filled where the games lie, so the feed is shuffled once.
+    """
+    return clean_feed(raw.repartition("game_id"))
+
+
 PLAY_SEQUENCE = ("period", "action_number", "score_home", "score_away", "clock", "action_type", "description")
 
 

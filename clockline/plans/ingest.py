@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clockline.operators import catalog as ct
-from clockline.operators.cleaning import clean_feed
+from clockline.operators.cleaning import clean_feed, clean_games
 from clockline.operators.outcomes import labelled_shots
 from clockline.operators.refresh import merged_games
 from clockline.operators.summaries import bucket_summary
@@ -66,7 +66,7 @@ def write_games(raw: DataFrame, games: DataFrame, store_root: str, manifest_root
     selected = games.select(*GAME_KEYS, "feed_rows").checkpoint(eager=True)
     # The manifest first: a run that stops in between writes these games again.
     fd.write_manifest(selected.select("playoff_year", F.col("game_id").alias("gameId"), F.col("feed_rows").alias("rowCount")), manifest_root)
-    st.write_event_store(clean_feed(raw.join(selected, GAME_KEYS, "left_semi")), store_root)
+    st.write_event_store(clean_games(raw.join(selected, GAME_KEYS, "left_semi")), store_root, True)
     return selected.agg(F.count(F.lit(1)).alias("games_written"))
 
 

@@ -63,19 +63,19 @@ PROBE_SCHEMA = T.StructType(
 )
 
 
-def write_event_store(events: DataFrame, root: str) -> None:
+def write_event_store(events: DataFrame, root: str, by_game: bool = False) -> None:
     """Write event rows under root, partitioned by season and game.
 
     Dynamic partition overwrite replaces exactly the game folders present in
     `events` and leaves every other game unchanged; an empty input writes
     nothing. Each game's folder is swapped in by the job commit, so a game is
     either complete or absent. The rebalance lets adaptive execution split a
-    very large game over several tasks (several files in its folder).
+    very large game over several tasks (several files in its folder). Rows that
+    lie together by game already (`by_game`) are written as they lie.
     """
+    rows = events.select(*EVENT_COLUMNS).withColumnRenamed("game_id", "Game_ID")
     (
-        events.select(*EVENT_COLUMNS)
-        .withColumnRenamed("game_id", "Game_ID")
-        .hint("rebalance", *STORE_KEYS)
+        (rows if by_game else rows.hint("rebalance", *STORE_KEYS))
         .write.partitionBy(*STORE_KEYS)
         .options(**SMALL_FILES)
         .mode("overwrite")

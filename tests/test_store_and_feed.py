@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from clockline.operators.cleaning import clean_feed
+from clockline.operators.cleaning import clean_feed, clean_games
 from clockline.operators.quality import duplicate_action_keys, duplicate_feed_rows, listing_anomalies
-from clockline.plans import analysis
+from clockline.plans import analysis, ingest
 from clockline.schemas import EVENT_COLUMNS
 from clockline.sources import feed as fd
 from clockline.sources import store as st
@@ -236,3 +236,16 @@ def test_manifest_keeps_latest_count(spark, scratch):
     fd.write_manifest(spark.createDataFrame([(2019, "0041800001", 12)], "playoff_year long, gameId string, rowCount long"), root)
     got = sorted(tuple(r) for r in fd.read_manifest(spark, root).collect())
     assert got == [(2019, "0041800001", 12), (2019, "0041800002", 4)]
+
+
+def test_games_are_cleaned_and_stored_with_one_shuffle(spark, scratch, capsys):
+    root, raw = os.path.join(scratch, "store"), raw_rows(spark, GOLDEN).repartition(3, F.rand(1))
+    raw.write.parquet(f"{scratch}/raw")
+    raw = spark.read.parquet(f"{scratch}/raw")
+    clean_games(raw).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    ingest.replace_stored_games(raw, root)
+    files = [name for _, _, names in os.walk(root) for name in names if "part-" in name]
+    back, cleaned = st.read_event_store(spark, root), clean_feed(raw)
+    assert len(files) == 2 and back.count() == len(GOLDEN)
+    assert back.exceptAll(cleaned).isEmpty() and cleaned.exceptAll(back).isEmpty()
