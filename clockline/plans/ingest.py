@@ -143,7 +143,7 @@ def repair_ingest(
 
 def replace_stored_games(raw: DataFrame, store_root: str) -> None:
     """Game-level upsert: every game with feed rows replaces its stored folder with its cleaned feed."""
-    st.write_event_store(clean_feed(raw), store_root)
+    st.write_event_store(clean_games(raw), store_root, True)
 
 
 def merge_late_actions(spark: SparkSession, raw: DataFrame, store_root: str) -> None:
@@ -180,7 +180,7 @@ def ingest_and_report(
 def write_event_store(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
     """Clean the raw feed, write it by season and game, and read the store back."""
     store_root = store_root or job_folder(spark, "store")
-    st.write_event_store(clean_feed(read_table(spark, tables, "raw_actions")), store_root)
+    st.write_event_store(clean_games(read_table(spark, tables, "raw_actions")), store_root, True)
     return st.read_event_store(spark, store_root)
 
 
