@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clockline.operators import catalog as ct
-from clockline.operators.cleaning import clean_feed
+from clockline.operators.cleaning import clean_games
 from clockline.params import SeasonRange
 from clockline.plans.tables import event_store, read_table
 from clockline.schemas import EVENT_COLUMNS, EVENT_SCHEMA
@@ -73,9 +73,10 @@ def store_for_range(
     """
     kept = stored.where(F.col("Season").between(seasons.first, seasons.last))
     missing = ct.fetchable_games(ct.pending_games(ct.game_catalog(listing, seasons), ct.stored_keys(kept)), raw)
-    fresh = clean_feed(raw.join(missing, ct.GAME_KEYS, "left_semi"))
-    rows = kept.select(*EVENT_COLUMNS).union(fresh.select(*EVENT_COLUMNS))
-    st.write_event_store(rows, new_root)
+    fresh = clean_games(raw.join(missing, ct.GAME_KEYS, "left_semi"))
+    # No game is in both, so each lies in one partition.
+    rows = kept.select(*EVENT_COLUMNS).repartition("game_id").union(fresh.select(*EVENT_COLUMNS))
+    st.write_event_store(rows, new_root, True)
     try:
         return st.read_event_store(spark, new_root)
     except AnalysisException as error:  # no game at all, so nothing was written
