@@ -15,6 +15,11 @@ from clockline.functions import clock_to_seconds, lenient_double
 from clockline.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 PERIOD_KEYS = ["game_id", "period"]
+# The feed fields that the event table is made of; the others have no place in it.
+FEED_FIELDS = (
+    "game_id", "playoff_year", "actionNumber", "period", "clock", "teamId", "teamTricode", "personId", "isFieldGoal",
+    "actionType", "shotResult", "scoreHome", "scoreAway", "location", "description", "shotDistance",
+)
 
 
 def _typed(name: str) -> str:

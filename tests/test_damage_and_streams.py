@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clockline.params import DEFAULT_PARAMS
 from clockline.operators import outcomes as oc
+from clockline.operators.cleaning import FEED_FIELDS, clean_feed
 from clockline.plans import analysis, feed
 from clockline.plans.tables import read_table
 from clockline.sources import workspace
@@ -143,3 +144,15 @@ def test_period_ends_come_from_written_rows_not_from_cached_ones(spark, raw_sche
     handle = fs.game_upsert_handler(spark, tables, raw_schema)
     handle(frame(spark, raw_schema, [action(1, "PT11M00.00S", "3", "1")]), 0)
     assert [r.end_home for r in fs.read_period_ends(spark, tables.period_ends).collect()] == [3.0]
+
+
+def test_landed_rows_keep_only_fields_that_events_are_made_of(spark, raw_schema, scratch):
+    tables = fs.GameTables(*(f"{scratch}/{n}" for n in ("landing", "events", "ends")))
+    handle = fs.game_upsert_handler(spark, tables, raw_schema)
+    rows = [action(1, "PT11M00.00S", "3", "1"), action(2, "PT10M00.00S", None, None)]
+    handle(frame(spark, raw_schema, rows[:1]), 0)
+    handle(frame(spark, raw_schema, rows[1:]), 1)
+    landed = spark.read.parquet(tables.landing)
+    assert set(landed.columns) == {*FEED_FIELDS, fs.BUCKET, "_batch"} and landed.count() == 2
+    whole = clean_feed(frame(spark, raw_schema, rows))
+    assert sorted(map(repr, read_event_store(spark, tables.events).collect())) == sorted(map(repr, whole.collect()))
