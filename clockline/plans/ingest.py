@@ -28,6 +28,11 @@ from clockline.sources import store as st
 from clockline.sources.workspace import job_folder, raise_unless_missing
 
 GAME_KEYS = ["playoff_year", "game_id"]
+# What the late-clock comparison reads of an event row.
+COMPARED_COLUMNS = [
+    "game_id", "period", "action_number", "score_home_ff", "score_away_ff",
+    "is_field_goal", "action_type", "location", "seconds_remaining", "shot_distance",
+]
 
 
 def folder_keys(spark: SparkSession, root: str, readable_only: bool = False) -> DataFrame | None:
@@ -158,14 +163,20 @@ def merge_late_actions(spark: SparkSession, raw: DataFrame, store_root: str) ->
 
 
 def analysed_store(spark: SparkSession, tables: str, store_root: str) -> DataFrame:
-    """The store tables plus every game written under store_root."""
-    base = event_store(spark, tables)
+    """What the comparison reads of the store tables and of every game written under store_root.
+
+    The comparison reads its rows twice. A store keeps a small file for each
+    game, so these are opened once, for a copy with many games in a file.
+    """
+    base = event_store(spark, tables).select(*COMPARED_COLUMNS)
     try:
-        written = st.read_event_store(spark, store_root)
+        written = st.read_event_store(spark, store_root).select(*COMPARED_COLUMNS)
     except AnalysisException as error:
         raise_unless_missing(error)
         return base
-    return base.union(written)
+    copy = job_folder(spark, "compared_rows")
+    written.write.parquet(copy)
+    return base.union(spark.read.schema(written.schema).parquet(copy))
 
 
 def ingest_and_report(

@@ -5,6 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from clockline.operators.outcomes import labelled_shots
+from clockline.operators.summaries import bucket_summary
 from clockline.plans import catalog, ingest
 from clockline.sources import feed as fd
 from clockline.sources import store as st
@@ -126,3 +128,12 @@ def test_missing_store_files_are_an_error_and_damaged_ones_are_reported(scratch)
     assert found["readable"].tolist() == [False]
     with pytest.raises(FileNotFoundError):
         next(_probe_by_footer(scratch)([pd.DataFrame({"path": ["none.parquet"], "size": [14]})]))
+
+
+def test_report_reads_stored_games_once_and_counts_them(spark, data_dir, scratch):
+    tables, store = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "store")
+    report = ingest.ingest_and_report(spark, tables, store_root=store)
+    # The files of single games were read for a copy, not again by both sides of the comparison.
+    assert not [f for f in report.inputFiles() if "Game_ID=" in f]
+    events = ingest.event_store(spark, tables).union(st.read_event_store(spark, store))
+    assert sorted(report.collect()) == sorted(bucket_summary(labelled_shots(events)).collect())
